@@ -13,7 +13,12 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 
-_FRAGMENTS = {"BATCH": "silver_positions_batch"}
+_FRAGMENTS = {
+    "BATCH": "silver_positions_batch",
+    "REGISTRY": "current_registry",
+    "RULES": "integrity_rules",
+    "CLEANED": "cleaned_positions",
+}
 
 
 def _strip_comments(text: str) -> str:

@@ -108,18 +108,33 @@ class TableStore:
         else:
             fs.mkdirs(self.spark, self.root)
 
+    def resolve(self, name: str) -> str:
+        """Folder of an existing table.
+
+        A bare table name that is not a table of its own resolves to the one
+        table of that name in any ``catalog.schema``, like a search path.
+        """
+        path = self.table_path(name)
+        if "." in name or fs.exists(self.spark, f"{path}/{_MANIFESTS}"):
+            return path
+        found = fs.glob(self.spark, f"{self.root}/*/*/{name}/{_MANIFESTS}")
+        if len(found) == 1:
+            return found[0].rsplit("/", 1)[0]
+        if len(found) > 1:
+            raise LookupError(f"table name {name!r} is ambiguous: {found}")
+        return path
+
     # -- manifests ---------------------------------------------------------
-    def _versions(self, name: str) -> list[int]:
-        names = fs.list_names(self.spark, f"{self.table_path(name)}/{_MANIFESTS}")
+    def _versions(self, path: str) -> list[int]:
+        names = fs.list_names(self.spark, f"{path}/{_MANIFESTS}")
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def manifest(self, name: str) -> Manifest | None:
-        versions = self._versions(name)
+        path = self.resolve(name)
+        versions = self._versions(path)
         if not versions:
             return None
-        text = fs.read_text(
-            self.spark, f"{self.table_path(name)}/{_MANIFESTS}/{versions[-1]:010d}.json"
-        )
+        text = fs.read_text(self.spark, f"{path}/{_MANIFESTS}/{versions[-1]:010d}.json")
         return Manifest.from_json(text)
 
     def exists(self, name: str) -> bool:
@@ -128,7 +143,7 @@ class TableStore:
     def _commit(self, name: str, manifest: Manifest) -> Manifest:
         fs.write_text_atomic(
             self.spark,
-            f"{self.table_path(name)}/{_MANIFESTS}/{manifest.version:010d}.json",
+            f"{self.resolve(name)}/{_MANIFESTS}/{manifest.version:010d}.json",
             manifest.to_json(),
         )
         return manifest
@@ -148,7 +163,7 @@ class TableStore:
         )
         df = (
             self.spark.read.schema(read_schema)
-            .option("basePath", self.table_path(name))
+            .option("basePath", self.resolve(name))
             .parquet(*paths)
         )
         return df.select(*[F.col(f.name) for f in m.schema.fields])
@@ -158,7 +173,7 @@ class TableStore:
         return f"{version}-{uuid.uuid4().hex[:8]}"
 
     def _write_partitioned(self, name: str, df: DataFrame, partition_by: list[str], tag: str):
-        base = self.table_path(name)
+        base = self.resolve(name)
         (
             df.withColumn(_VERSION_COL, F.lit(tag))
             .write.mode("append")
@@ -189,7 +204,7 @@ class TableStore:
         if partition_by:
             dirs = self._write_partitioned(name, df, partition_by, tag)
         else:
-            path = f"{self.table_path(name)}/data-{tag}"
+            path = f"{self.resolve(name)}/data-{tag}"
             df.write.parquet(path)
             dirs = {"": path}
         merged_props = dict(current.props) if current else {}
@@ -208,7 +223,7 @@ class TableStore:
             raise ValueError("append is for unpartitioned tables")
         version = current.version + 1
         tag = self._new_tag(version)
-        path = f"{self.table_path(name)}/data-{tag}"
+        path = f"{self.resolve(name)}/data-{tag}"
         df.write.parquet(path)
         dirs = dict(current.dirs)
         dirs[tag] = path

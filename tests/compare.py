@@ -47,12 +47,12 @@ def norm(v):
         return (5, v.isoformat())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return (6, bytes(v).hex())
+    if hasattr(v, "asDict"):
+        return (8, tuple(norm(x) for x in v))
+    if isinstance(v, dict):
+        return (8, tuple(norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return (7, tuple(norm(x) for x in v))
-    if isinstance(v, dict):
-        return (8, tuple(sorted((k, norm(x)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return (8, tuple(sorted((k, norm(x)) for k, x in v.asDict().items())))
     return (9, str(v))
 
 
