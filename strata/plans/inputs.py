@@ -42,7 +42,7 @@ def silver_store(
 ) -> TableStore:
     """A store holding bronze positions, and optionally the existing silver table and marks."""
     store = fresh_store(spark, label)
-    store.attach("bronze_positions", table_path(tables_dir, "position_bronze"))
+    store.attach("bronze.telemetry.bronze_positions", table_path(tables_dir, "position_bronze"))
     store.attach("craft_registry", table_path(tables_dir, "craft_registry"))
     if with_silver:
         store.attach("silver_positions", table_path(tables_dir, "position_silver"))

@@ -86,6 +86,35 @@ def merge_schemas(old: T.StructType, new: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Shape ``df`` to ``schema`` by name: missing fields null, types cast leniently.
+
+    Struct fields are matched by name at every level, so a struct written
+    with fields in another order or with fewer fields still lines up.
+    """
+
+    def shape(col, have: T.DataType | None, want: T.DataType):
+        if have is None:
+            return F.lit(None).cast(want)
+        if have == want:
+            return col
+        if isinstance(want, T.StructType) and isinstance(have, T.StructType):
+            have_fields = {f.name: f.dataType for f in have.fields}
+            return F.when(
+                col.isNotNull(),
+                F.struct(*[
+                    shape(col.getField(f.name), have_fields.get(f.name), f.dataType).alias(f.name)
+                    for f in want.fields
+                ]),
+            )
+        return col.try_cast(want)
+
+    have = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[shape(F.col(f"`{f.name}`"), have.get(f.name), f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
 class TableStore:
     """Tables under one root folder, read and written through Spark."""
 
@@ -224,12 +253,12 @@ class TableStore:
         version = current.version + 1
         tag = self._new_tag(version)
         path = f"{self.resolve(name)}/data-{tag}"
-        df.write.parquet(path)
+        schema = merge_schemas(current.schema, _nullable(df.schema))
+        conform(df, schema).write.parquet(path)
         dirs = dict(current.dirs)
         dirs[tag] = path
         merged_props = dict(current.props)
         merged_props.update(props or {})
-        schema = merge_schemas(current.schema, _nullable(df.schema))
         return self._commit(name, Manifest(version, schema, dirs, [], merged_props))
 
     def replace_partitions(
