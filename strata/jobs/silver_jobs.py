@@ -165,3 +165,48 @@ def refresh_silver_crafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = inputs.contract(spark, tables_dir, CRAFTS_CONTRACT)
     refresh_silver(spark, store, c, options=LENIENT)
     return store.read(c.destination_table)
+
+
+def _topic_locations(tables_dir: str):
+    from strata.sources.landing import Locations
+
+    return Locations(
+        topic_files={
+            "telemetry.positions.json": (tables_dir, "topic_messages.parquet"),
+            "telemetry.positions.avro": (tables_dir, "topic_avro_messages.parquet"),
+        }
+    )
+
+
+def _load_topic_bronze(spark, tables_dir, store, fmt):
+    """Stream the topic's stored messages into its bronze table from the first offset."""
+    import dataclasses
+
+    from strata.plans.bronze import ingest_spec
+    from strata.session import run_dir
+    from strata.specs import load_specs
+
+    spec = next(s for s in load_specs(inputs.read_table(spark, tables_dir, "bronze_specs")) if s.format == fmt)
+    spec = dataclasses.replace(spec, starting_offsets="earliest")
+    registry = inputs.read_table(spark, tables_dir, "registry_schemas")
+    ingest_spec(spark, store, spec, _topic_locations(tables_dir), run_dir(spark, "streams"), registry)
+    return spec
+
+
+def refresh_silver_topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract 2 end to end: JSON topic messages to bronze, then silver."""
+    store = inputs.fresh_store(spark, "silver")
+    store.attach("load_marks", inputs.table_path(tables_dir, "load_marks"))
+    _load_topic_bronze(spark, tables_dir, store, "kafka_json")
+    c = inputs.contract(spark, tables_dir, TOPIC_CONTRACT)
+    refresh_silver(spark, store, c, options=LENIENT)
+    return store.read(c.destination_table)
+
+
+def refresh_silver_avro_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract 3 end to end: registry-framed Avro messages to bronze, then silver."""
+    store = inputs.fresh_store(spark, "silver")
+    _load_topic_bronze(spark, tables_dir, store, "kafka_avro")
+    c = inputs.contract(spark, tables_dir, AVRO_CONTRACT)
+    refresh_silver(spark, store, c, options=LENIENT)
+    return store.read(c.destination_table)

@@ -101,10 +101,10 @@ def delimited_lines(spark: SparkSession, path: str, modified_after: str | None =
     Each file is read whole by one task, so line numbers are exact; landing
     files are small exports, and Spark spreads files over tasks.
     """
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value"),
@@ -221,5 +221,26 @@ def widen(stored: T.StructType | None, inferred: T.StructType) -> T.StructType:
     return inferred if stored is None else merge_schemas(stored, inferred)
 
 
+def combine_schemas(schemas: list[T.StructType]) -> T.StructType:
+    """One schema for files inferred separately: fields by first appearance, a field
+    typed differently in two places becomes string (structs merge field by field)."""
+
+    def unify(a: T.DataType, b: T.DataType) -> T.DataType:
+        if a == b:
+            return a
+        if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+            return combine_schemas([a, b])
+        numeric = (T.LongType, T.DoubleType)
+        if isinstance(a, numeric) and isinstance(b, numeric):
+            return T.DoubleType()
+        return T.StringType()
+
+    fields: dict[str, T.DataType] = {}
+    for s in schemas:
+        for f in s.fields:
+            fields[f.name] = unify(fields[f.name], f.dataType) if f.name in fields else f.dataType
+    return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
+
+
 def trimmed_text(c: Column) -> Column:
     return strip_ascii_whitespace(c)
