@@ -161,3 +161,16 @@ def distinct_crafts_per_day_approx(spark: SparkSession, tables_dir: str) -> Data
         t = _topic(spark, tables_dir, name)
         parts.append(t.select(utc_day("timestamp").alias("day"), text.clean_craft(message_craft(t)).alias("craft")))
     return br.distinct_crafts_per_day(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+# -- metadata checks ----------------------------------------------------------
+def validate_data_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.validation import validate_data_contracts as check
+
+    return check(_t(spark, tables_dir, "data_contracts"))
+
+
+def validate_bronze_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from strata.plans.validation import validate_bronze_specs as check
+
+    return check(_t(spark, tables_dir, "bronze_specs"))

@@ -69,6 +69,7 @@ class RefreshOptions:
     destination_table: str | None = None
     collect_stats: bool = False
     now: dt.datetime | None = None
+    use_mark: bool = True
 
 
 def _loaded_through_key(contract_id: str) -> str:
@@ -100,8 +101,14 @@ def refresh_silver(
     contract: DataContract,
     source: DataFrame | None = None,
     options: RefreshOptions = RefreshOptions(),
+    extra_props: dict | None = None,
 ) -> RefreshResult:
-    """Run one incremental load of ``contract`` into its destination table."""
+    """Run one incremental load of ``contract`` into its destination table.
+
+    With ``options.use_mark`` off, the whole source is the batch (a stream's
+    checkpoint already decided what is new); the mark still advances.
+    ``extra_props`` are recorded in the destination's manifest with the load.
+    """
     destination = options.destination_table or contract.destination_table
     if source is None:
         if not store.exists(contract.source_table):
@@ -125,7 +132,8 @@ def refresh_silver(
 
     # 2. scan above the mark
     wm = _watermark_expr(source, contract)
-    scan = source if previous is None else source.where(wm > mark_literal(previous))
+    filtered = previous is not None and options.use_mark
+    scan = source.where(wm > mark_literal(previous)) if filtered else source
 
     # 3. one pass: rows, greatest watermark, strict cast failures
     flags = {} if options.lenient_casts else ops.cast_failure_flags(scan, contract)
@@ -143,7 +151,7 @@ def refresh_silver(
             )
 
     # 4. bounded scan to silver rows
-    if hi is not None:
+    if hi is not None and options.use_mark:
         scan = scan.where(wm.isNull() | (wm <= mark_literal(hi)))
     typed = ops.map_columns(scan, contract)
     stats = {"scanned": scanned}
@@ -162,6 +170,7 @@ def refresh_silver(
     # 5. materialise once, then commit the next table version
     batch = stage(batch, f"batch-{contract.contract_id}")
     props = {_loaded_through_key(contract.contract_id): hi} if hi is not None else {}
+    props.update(extra_props or {})
     keys = list(contract.pk_columns)
     if options.collect_stats:
         stats["batch_rows"] = batch.count()
