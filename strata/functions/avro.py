@@ -311,7 +311,7 @@ def decode_registry_frames(
     if mode not in ("PERMISSIVE", "FAILFAST"):
         raise ValueError(f"unknown decode mode {mode!r}")
     reader = parse_schema(reader_schema)
-    raw_type = spark_type(reader)
+    raw_type = T.StructType([*spark_type(reader).fields, T.StructField("__decoded", T.BooleanType())])
     writers_text = {int(k): v for k, v in writer_schemas.items()}
     failfast = mode == "FAILFAST"
 
@@ -339,9 +339,11 @@ def decode_registry_frames(
                 rec = None
             rows.append(rec)
         out = pd.DataFrame({n: [None if r is None else r[n] for r in rows] for n in names})
+        out["__decoded"] = [r is not None for r in rows]
         return out
 
-    decoded = df.withColumn(out_col, decode(F.col(value_col)))
+    raw = decode(F.col(value_col))
+    decoded = df.withColumn(out_col, F.when(raw["__decoded"], raw.dropFields("__decoded")))
     fixes = {}
     for f in reader["fields"]:
         lt = logical_type(f["type"])

@@ -90,8 +90,8 @@ def json_fit_outcome(value: Column, schema: T.StructType) -> Column:
     UTF-8), ``type_mismatch`` (a declared field, nested ones included, holds a
     non-null value of another JSON type) or ``fits``.
     """
-    text = F.decode(value, "UTF-8")
-    valid_utf8 = F.encode(text, "UTF-8") == value
+    text = value.cast("string")
+    valid_utf8 = F.is_valid_utf8(text)
     parsed = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     mismatches = []

@@ -56,5 +56,5 @@ def parse_integer(c, type_name: str = "bigint") -> Column:
 
 
 def utf8_text(c) -> Column:
-    """Binary to text, decoding as UTF-8."""
-    return F.decode(_col(c), "UTF-8")
+    """Binary to text as UTF-8; invalid byte sequences never fail the job."""
+    return _col(c).cast("string")
