@@ -214,6 +214,8 @@ def landing_stream(
         .option("recursiveFileLookup", "true")
     )
     df = reader.load(path)
+    if "source_file" in schema.fieldNames():
+        return df
     return df.withColumn("source_file", source_file_column(locations))
 
 
