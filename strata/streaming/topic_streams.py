@@ -9,12 +9,8 @@ operator state.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from strata.functions.payloads import TOPIC_SCHEMA, flatten_json_topic
 from strata.functions.text import clean_craft, utf8_text
@@ -54,28 +50,6 @@ def _start(df: DataFrame, fn, run: StreamRun, output_mode: str = "append"):
 
 
 # -- first copy of each message ------------------------------------------------
-KEPT_SCHEMA = TOPIC_SCHEMA
-
-
-def first_copy_keeper(horizon_ms: int):
-    """The per-(key, value) state function: emit the first copy, remember it for a while."""
-
-    def keep(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(["timestamp", "partition", "offset"], kind="stable").iloc[:1]
-        first_ms = int(pd.Timestamp(first["timestamp"].iloc[0]).timestamp() * 1000)
-        state.update((first_ms,))
-        state.setTimeoutTimestamp(first_ms + horizon_ms)
-        yield first
-
-    return keep
-
-
 def dedupe_messages(
     spark: SparkSession,
     messages: DataFrame,
@@ -86,25 +60,49 @@ def dedupe_messages(
 ):
     """Keep the first copy (least timestamp, partition, offset) of each key and value.
 
-    Copies are equal in key and value byte for byte. A copy is remembered for
-    ``redelivery_window_seconds`` of event time after its first copy; the
-    state for it is dropped once the watermark passes that point.
+    Copies are equal in key and value byte for byte (null equal to null) and
+    arrive within ``redelivery_window_seconds`` of their first copy. Each
+    micro-batch keeps its first copy per (key, value) with a native top-1,
+    then drops those whose first copy is already in the table: only kept
+    messages newer than the batch's oldest message minus the window can
+    match, so that side is a time-filtered scan, not the whole history. The
+    kept rows and the batch id are committed together.
     """
-    watermarked = messages.withWatermark("timestamp", f"{redelivery_window_seconds} seconds")
-    kept = watermarked.groupBy("key", "value").applyInPandasWithState(
-        first_copy_keeper(redelivery_window_seconds * 1000),
-        outputStructType=KEPT_SCHEMA,
-        stateStructType="first_ms long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
     marker = f"stream_batch.{table}"
+    window_micros = redelivery_window_seconds * 1_000_000
+    order = ["timestamp", "partition", "offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if _batch_once(store, table, marker, batch_id):
-            store.append(table, batch, props={marker: batch_id})
+        if not _batch_once(store, table, marker, batch_id):
+            return
+        batch = batch.persist()
+        try:
+            low = batch.agg(F.unix_micros(F.min("timestamp")).alias("lo")).collect()[0]["lo"]
+            if low is None:
+                return
+            firsts = first_per_group(batch, ["key", "value"], order)
+            if store.exists(table):
+                recent = store.read(table).where(
+                    F.col("timestamp") >= F.timestamp_micros(F.lit(low - window_micros))
+                )
+                firsts = firsts.join(
+                    recent.select("key", "value"),
+                    on=[firsts["key"].eqNullSafe(recent["key"]), firsts["value"].eqNullSafe(recent["value"])],
+                    how="left_anti",
+                )
+            store.append(table, firsts.select(*TOPIC_SCHEMA.fieldNames()), props={marker: batch_id})
+        finally:
+            batch.unpersist()
+
+    return _start(messages, write, run)
+
+
+def first_per_group(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row that sorts first by ``order`` ascending in each group (nulls equal)."""
+    from pyspark.sql import Window
 
-    return _start(kept, write, run)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 # -- latest position per craft ------------------------------------------------
