@@ -25,10 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Spark re-lists every landed file as its own path when it infers a schema and
+# when a file stream reads a batch; above this many paths it starts one listing
+# task per path. On a cluster that spreads the listing; on a single machine the
+# driver lists far faster than it can schedule thousands of tiny tasks.
+LOCAL_LISTING_THRESHOLD = "100000"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the engine depends on to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", LOCAL_LISTING_THRESHOLD)
     return spark
 
 

@@ -127,11 +127,14 @@ def infer_delimited_columns(lines: DataFrame) -> DataFrame:
         "folder", "file_path", "modified_at",
         F.posexplode(_split_by(F.col("line"), F.col("sep"))).alias("pos", "column"),
     )
-    # first-seen order: files by modification time then path, names by position
-    file_rank = F.dense_rank().over(Window.partitionBy("folder").orderBy("modified_at", "file_path"))
-    ranked = headers.withColumn("file_rank", file_rank)
-    first_seen = ranked.groupBy("folder", "column").agg(F.min(F.struct("file_rank", "pos")).alias("first"))
-    ordinal = F.row_number().over(Window.partitionBy("folder").orderBy("first.file_rank", "first.pos"))
+    # first-seen order: files by modification time then path, names by position;
+    # aggregated per (folder, column) first, so only one row per column is ranked
+    first_seen = headers.groupBy("folder", "column").agg(
+        F.min(F.struct("modified_at", "file_path", "pos")).alias("first")
+    )
+    ordinal = F.row_number().over(
+        Window.partitionBy("folder").orderBy("first.modified_at", "first.file_path", "first.pos")
+    )
     names = first_seen.select("folder", "column", ordinal.cast("int").alias("ordinal"))
 
     data = stripped.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
