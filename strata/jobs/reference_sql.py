@@ -18,6 +18,7 @@ _FRAGMENTS = {
     "REGISTRY": "current_registry",
     "RULES": "integrity_rules",
     "CLEANED": "cleaned_positions",
+    "TOPIC_JSON": "ingest_topic_json",
 }
 
 

@@ -108,3 +108,30 @@ def test_backfill_matches_first_load_on_keys(spark, small):
 def test_loads_on_odd_rows(spark, odd, job):
     df = getattr(jobs, job)(spark, odd)
     assert_same(df, duck(odd), reference_sql.load(job), SILVER)
+
+
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_topic_contract_end_to_end(spark, request, scale):
+    d = request.getfixturevalue(scale)
+    df = jobs.refresh_silver_topic_positions(spark, d)
+    cols = ["craft", "seq", "observed_at", "lat", "lon", "alt_km", "status", "station", "kafka_timestamp"]
+    assert df.columns == cols + ["write_date"]
+    assert dict(df.dtypes)["alt_km"] == "float"
+    assert_same(df, duck(d), reference_sql.load("refresh_silver_topic_positions"), cols)
+
+
+def test_avro_contract_laws(spark, small):
+    from strata.jobs import topic_jobs
+
+    df = jobs.refresh_silver_avro_positions(spark, small)
+    assert df.columns == ["craft", "ts", "lat", "lon", "status", "alt_km", "tags", "kafka_timestamp", "write_date"]
+    keyed = df.where(F.col("craft").isNotNull() & F.col("ts").isNotNull())
+    assert keyed.count() == keyed.select("craft", "ts").distinct().count()
+    decoded = topic_jobs.ingest_topic_avro(spark, small)
+    want_keys = decoded.where(F.col("craft").isNotNull() & F.col("ts").isNotNull()).select(
+        F.upper(F.trim("craft")).alias("craft"), "ts").distinct().count()
+    assert keyed.count() == want_keys
+    undecodable = df.where(F.col("craft").isNull() & F.col("ts").isNull()).collect()
+    newest_bad = decoded.where(F.col("craft").isNull() & F.col("ts").isNull()).agg(F.max("kafka_timestamp")).collect()[0][0]
+    assert len(undecodable) == 1 and undecodable[0].kafka_timestamp == newest_bad
+    assert df.where(F.col("status") != F.lower("status")).count() == 0
