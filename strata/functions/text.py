@@ -24,10 +24,6 @@ def strip_ascii_whitespace(c) -> Column:
     return F.btrim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
-def trim_spaces(c) -> Column:
-    """Remove leading and trailing U+0020 only; tabs and other spaces stay."""
-    return F.trim(_col(c))
-
 
 def clean_craft(c) -> Column:
     """Craft code as silver keys it: spaces trimmed, then upper-cased."""
@@ -40,9 +36,6 @@ def is_float_text(c) -> Column:
     return s.rlike(DECIMAL_PATTERN) | F.lower(s).rlike(SPECIAL_FLOAT_PATTERN)
 
 
-def is_integer_text(c) -> Column:
-    return strip_ascii_whitespace(c).rlike(INTEGER_PATTERN)
-
 
 def parse_double(c) -> Column:
     """Text to double: surrounding ASCII white space ignored, anything else null."""

@@ -32,7 +32,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.timefns import utc_day_of_seconds
 from strata.operators import contract_ops as ops
@@ -227,15 +226,3 @@ def run_report(result: RefreshResult) -> dict:
         "new_mark": result.new_mark,
     }
 
-
-RUN_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("scanned", T.LongType()),
-        T.StructField("deduplicated", T.LongType()),
-        T.StructField("dropped_null", T.LongType()),
-        T.StructField("recleaned", T.LongType()),
-        T.StructField("updated", T.LongType()),
-        T.StructField("inserted", T.LongType()),
-        T.StructField("new_mark_micros", T.LongType()),
-    ]
-)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.operators.marks import mark_literal
 from strata.specs import DataContract
@@ -51,20 +50,6 @@ def silver_bronze_reconciliation(silver: DataFrame, bronze_clean: DataFrame) ->
     )
 
 
-MARK_STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("contract_id", T.StringType()),
-        T.StructField("has_contract", T.BooleanType()),
-        T.StructField("has_mark", T.BooleanType()),
-        T.StructField("mark", T.TimestampType()),
-        T.StructField("recorded_destination", T.StringType()),
-        T.StructField("contract_destination", T.StringType()),
-        T.StructField("destination_matches", T.BooleanType()),
-        T.StructField("rows_above_mark", T.LongType()),
-    ]
-)
-
-
 def mark_status_report(
     spark: SparkSession,
     contracts: list[DataContract],

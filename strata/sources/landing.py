@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import strip_ascii_whitespace
 from strata.sources.tables import merge_schemas
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -245,7 +244,3 @@ def combine_schemas(schemas: list[T.StructType]) -> T.StructType:
         for f in s.fields:
             fields[f.name] = unify(fields[f.name], f.dataType) if f.name in fields else f.dataType
     return T.StructType([T.StructField(n, t, True) for n, t in fields.items()])
-
-
-def trimmed_text(c: Column) -> Column:
-    return strip_ascii_whitespace(c)

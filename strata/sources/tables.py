@@ -107,6 +107,10 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
                     for f in want.fields
                 ]),
             )
+        if isinstance(have, T.StringType):
+            from strata.operators.contract_ops import convert
+
+            return convert(col, have, want)
         return col.try_cast(want)
 
     have = {f.name: f.dataType for f in df.schema.fields}

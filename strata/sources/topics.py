@@ -38,20 +38,6 @@ def topic_stream(
     )
 
 
-def topic_batch(spark: SparkSession, topic: str, locations: Locations) -> DataFrame:
-    """All stored messages of a topic as a batch DataFrame."""
-    stored = locations.topic_files.get(topic)
-    if stored is not None:
-        folder, pattern = stored
-        return spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", locations.bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .load()
-    )
-
 
 def replays_from_start(locations: Locations, topic: str) -> bool:
     """Stored messages have no broker position; a replay starts at the first message."""
