@@ -30,6 +30,10 @@ RECOMMENDED_CONF = {
 # task per path. On a cluster that spreads the listing; on a single machine the
 # driver lists far faster than it can schedule thousands of tiny tasks.
 LOCAL_LISTING_THRESHOLD = "100000"
+# Spark packs small files into one read split by charging each file an
+# assumed open cost; 4 MB fits remote object stores, local disks open files
+# for far less, and a lower figure packs landing files into fewer tasks.
+LOCAL_OPEN_COST = str(256 * 1024)
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -38,6 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     if spark.sparkContext.master.startswith("local"):
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", LOCAL_LISTING_THRESHOLD)
+        spark.conf.set("spark.sql.files.openCostInBytes", LOCAL_OPEN_COST)
     return spark
 
 
