@@ -25,6 +25,9 @@ CSV_CONTRACT = "4"
 CRAFTS_CONTRACT = "5"
 
 LENIENT = RefreshOptions(lenient_casts=True)
+# New silver tables of positions are laid out by the UTC day of the observation
+# second, kept out of reads, so later loads rewrite only the days they touch.
+BY_DAY = RefreshOptions(lenient_casts=True, partition_by_day_of="timestamp", hide_partition_column=True)
 
 
 def typed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def refresh_silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_load_silver_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of contract 1: no mark, no silver table; everything is scanned."""
-    store, c, _ = _refresh_positions(spark, tables_dir, with_silver=False, with_marks=False)
+    store, c, _ = _refresh_positions(spark, tables_dir, BY_DAY, with_silver=False, with_marks=False)
     return store.read(c.destination_table)
 
 
@@ -145,7 +148,7 @@ def daily_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(utc_day("ingested_at")).alias("first"), F.max(utc_day("ingested_at")).alias("last")
     ).collect()[0]
     if span["first"] is None:
-        refresh_silver(spark, store, c, source=bronze, options=LENIENT)
+        refresh_silver(spark, store, c, source=bronze, options=BY_DAY)
         return store.read(c.destination_table)
     day = span["first"]
     while day <= span["last"]:
@@ -154,7 +157,7 @@ def daily_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
         seen = bronze.where(
             F.col("ingested_at").isNull() | (F.col("ingested_at") < mark_literal(end_micros))
         )
-        refresh_silver(spark, store, c, source=seen, options=LENIENT)
+        refresh_silver(spark, store, c, source=seen, options=BY_DAY)
         day += dt.timedelta(days=1)
     return store.read(c.destination_table)
 

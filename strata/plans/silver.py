@@ -69,6 +69,11 @@ class RefreshOptions:
     collect_stats: bool = False
     now: dt.datetime | None = None
     use_mark: bool = True
+    hide_partition_column: bool = False
+
+
+# Manifest property naming the column a day-partitioned table derives its day from.
+_PARTITION_SOURCE = "partition_day_of"
 
 
 def _loaded_through_key(contract_id: str) -> str:
@@ -161,10 +166,11 @@ def refresh_silver(
         stats["after_drop"] = ops.drop_null_rows(deduped, contract.required_columns).count()
     batch = ops.prepare_batch(typed, contract)
     batch = ops.stamp_write_date(batch, write_date_text(options.now))
-    if options.partition_by_day_of:
-        batch = batch.withColumn(
-            options.partition_column, utc_day_of_seconds(F.col(options.partition_by_day_of))
-        )
+    day_of = options.partition_by_day_of
+    if target is not None and target.partition_by:
+        day_of = target.props.get(_PARTITION_SOURCE, day_of)
+    if day_of:
+        batch = batch.withColumn(options.partition_column, utc_day_of_seconds(F.col(day_of)))
 
     # 5. materialise once, then commit the next table version
     batch = stage(batch, f"batch-{contract.contract_id}")
@@ -175,11 +181,16 @@ def refresh_silver(
         stats["batch_rows"] = batch.count()
     if target is None:
         store.create_schema(destination)
-        part = [options.partition_column] if options.partition_by_day_of else None
-        store.overwrite(destination, batch, partition_by=part, props=props)
+        part = [options.partition_column] if day_of else None
+        if day_of:
+            props[_PARTITION_SOURCE] = day_of
+        store.overwrite(
+            destination, batch, partition_by=part, props=props,
+            hide_partition_columns=options.hide_partition_column,
+        )
         stats["updated"] = 0
     else:
-        current = store.read(destination, target)
+        current = store.read(destination, target, include_hidden=True)
         if target.partition_by:
             pcol = target.partition_by[0]
             days = [r[0] for r in batch.select(pcol).distinct().collect()]

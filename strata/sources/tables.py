@@ -39,6 +39,7 @@ class Manifest:
     dirs: dict[str, str]
     partition_by: list[str] = field(default_factory=list)
     props: dict = field(default_factory=dict)
+    hidden: list[str] = field(default_factory=list)
 
     def to_json(self) -> str:
         return json.dumps(
@@ -47,6 +48,7 @@ class Manifest:
                 "schema": json.loads(self.schema.json()),
                 "dirs": self.dirs,
                 "partition_by": self.partition_by,
+                "hidden": self.hidden,
                 "props": self.props,
             },
             sort_keys=True,
@@ -60,6 +62,7 @@ class Manifest:
             schema=T.StructType.fromJson(d["schema"]),
             dirs=d["dirs"],
             partition_by=d.get("partition_by", []),
+            hidden=d.get("hidden", []),
             props=d.get("props", {}),
         )
 
@@ -182,7 +185,8 @@ class TableStore:
         return manifest
 
     # -- reads -------------------------------------------------------------
-    def read(self, name: str, manifest: Manifest | None = None) -> DataFrame:
+    def read(self, name: str, manifest: Manifest | None = None, include_hidden: bool = False) -> DataFrame:
+        """The table's current version; hidden partition columns only when asked for."""
         m = manifest or self.manifest(name)
         if m is None:
             raise LookupError(f"table {name} does not exist")
@@ -199,7 +203,8 @@ class TableStore:
             .option("basePath", self.resolve(name))
             .parquet(*paths)
         )
-        return df.select(*[F.col(f.name) for f in m.schema.fields])
+        shown = [f.name for f in m.schema.fields if include_hidden or f.name not in m.hidden]
+        return df.select(*[F.col(c) for c in shown])
 
     # -- writes ------------------------------------------------------------
     def _new_tag(self, version: int) -> str:
@@ -227,8 +232,14 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         props: dict | None = None,
+        hide_partition_columns: bool = False,
     ) -> Manifest:
-        """Commit ``df`` as the whole next version of the table."""
+        """Commit ``df`` as the whole next version of the table.
+
+        With ``hide_partition_columns`` the partition columns are kept out of
+        reads: they only decide the layout (for example a day derived from a
+        timestamp column), so readers see the table's own columns.
+        """
         self.create_schema(name)
         current = self.manifest(name)
         version = 0 if current is None else current.version + 1
@@ -243,7 +254,11 @@ class TableStore:
         merged_props = dict(current.props) if current else {}
         merged_props.update(props or {})
         return self._commit(
-            name, Manifest(version, _nullable(df.schema), dirs, partition_by, merged_props)
+            name,
+            Manifest(
+                version, _nullable(df.schema), dirs, partition_by, merged_props,
+                list(partition_by) if hide_partition_columns else [],
+            ),
         )
 
     def append(self, name: str, df: DataFrame, props: dict | None = None) -> Manifest:
@@ -283,7 +298,7 @@ class TableStore:
         merged_props = dict(current.props)
         merged_props.update(props or {})
         return self._commit(
-            name, Manifest(version, current.schema, dirs, current.partition_by, merged_props)
+            name, Manifest(version, current.schema, dirs, current.partition_by, merged_props, current.hidden)
         )
 
     def set_props(self, name: str, props: dict) -> Manifest:
@@ -295,7 +310,9 @@ class TableStore:
         merged.update(props)
         return self._commit(
             name,
-            Manifest(current.version + 1, current.schema, current.dirs, current.partition_by, merged),
+            Manifest(
+                current.version + 1, current.schema, current.dirs, current.partition_by, merged, current.hidden
+            ),
         )
 
     def attach(self, name: str, path: str, props: dict | None = None) -> Manifest:

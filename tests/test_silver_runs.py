@@ -135,3 +135,14 @@ def test_avro_contract_laws(spark, small):
     newest_bad = decoded.where(F.col("craft").isNull() & F.col("ts").isNull()).agg(F.max("kafka_timestamp")).collect()[0][0]
     assert len(undecodable) == 1 and undecodable[0].kafka_timestamp == newest_bad
     assert df.where(F.col("status") != F.lower("status")).count() == 0
+
+
+def test_hidden_day_partitions(spark, small):
+    store = inputs.silver_store(spark, small, with_silver=False, with_marks=False)
+    c = inputs.contract(spark, small, "1")
+    refresh_silver(spark, store, c, options=jobs.BY_DAY)
+    m = store.manifest(c.destination_table)
+    assert m.partition_by == ["day"] and m.hidden == ["day"]
+    assert store.read(c.destination_table).columns == SILVER + ["write_date"]
+    assert "day" in store.read(c.destination_table, include_hidden=True).columns
+    assert len(m.dirs) > 1
