@@ -38,7 +38,7 @@ from strata.operators import contract_ops as ops
 from strata.operators.marks import advance_mark, mark_literal, read_mark
 from strata.operators.upsert import matched_rows, upsert_by_key, upsert_if_newer
 from strata.session import write_date_text
-from strata.sources.staging import stage
+from strata.sources.staging import staged
 from strata.sources.tables import TableStore
 from strata.specs import DataContract
 
@@ -173,9 +173,21 @@ def refresh_silver(
         batch = batch.withColumn(options.partition_column, utc_day_of_seconds(F.col(day_of)))
 
     # 5. materialise once, then commit the next table version
-    batch = stage(batch, f"batch-{contract.contract_id}")
     props = {_loaded_through_key(contract.contract_id): hi} if hi is not None else {}
     props.update(extra_props or {})
+    with staged(batch, f"batch-{contract.contract_id}") as batch:
+        _commit_batch(store, contract, destination, target, batch, day_of, props, options, stats)
+
+    # 6. advance the mark after the table commit
+    new_mark = advance_mark(
+        spark, store, options.marks_table, contract.contract_id, destination,
+        contract.watermark_column, hi, previous,
+    )
+    return RefreshResult(contract.contract_id, destination, LOADED, previous, new_mark, scanned, stats)
+
+
+def _commit_batch(store, contract, destination, target, batch, day_of, props, options, stats) -> None:
+    """Write the staged batch as the new table, or upsert it into the current one."""
     keys = list(contract.pk_columns)
     if options.collect_stats:
         stats["batch_rows"] = batch.count()
@@ -211,13 +223,6 @@ def refresh_silver(
         else:
             store.overwrite(destination, merged, props=props)
 
-    # 6. advance the mark after the table commit
-    new_mark = advance_mark(
-        spark, store, options.marks_table, contract.contract_id, destination,
-        contract.watermark_column, hi, previous,
-    )
-    return RefreshResult(contract.contract_id, destination, LOADED, previous, new_mark, scanned, stats)
-
 
 def run_report(result: RefreshResult) -> dict:
     """Counts of one refresh run: rows removed at each stage, updated, inserted."""

@@ -43,6 +43,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in found]
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created (callers pass only their own scratch folders)."""
+    fs = _fs(spark, path)
+    p = _path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     stream = fs.open(_path(spark, path))
