@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import ship_package
+
 # -- the frame --------------------------------------------------------------
 
 
@@ -310,6 +312,7 @@ def decode_registry_frames(
     """
     if mode not in ("PERMISSIVE", "FAILFAST"):
         raise ValueError(f"unknown decode mode {mode!r}")
+    ship_package(df.sparkSession)
     reader = parse_schema(reader_schema)
     raw_type = T.StructType([*spark_type(reader).fields, T.StructField("__decoded", T.BooleanType())])
     writers_text = {int(k): v for k, v in writer_schemas.items()}

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from strata.functions import avro, payloads
 from strata.functions.text import utf8_text
+from strata.session import ship_package
 
 AVRO_OUTCOMES = ("null_value", "bad_magic", "short_frame", "unknown_schema", "undecodable_body", "decoded")
 
@@ -79,6 +80,7 @@ def decode_avro_topic(
 
 
 def avro_decode_failure_report(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    ship_package(messages.sparkSession)
     schemas = all_schemas(registry)
     value = F.col("value")
     pre = avro.frame_outcome_precheck(value, list(schemas))
@@ -103,6 +105,7 @@ def schema_registry_compatibility(registry: DataFrame) -> DataFrame:
     Pairs come from joining the registry with itself on the subject; a
     subject has a handful of versions, and every ordered pair is the answer.
     """
+    ship_package(registry.sparkSession)
 
     @F.pandas_udf(T.BooleanType())
     def compatible(readers: pd.Series, writers: pd.Series) -> pd.Series:

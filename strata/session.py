@@ -43,9 +43,45 @@ def configure(spark: SparkSession) -> SparkSession:
     if spark.sparkContext.master.startswith("local"):
         spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", LOCAL_LISTING_THRESHOLD)
         spark.conf.set("spark.sql.files.openCostInBytes", LOCAL_OPEN_COST)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable in executor Python workers, once per application.
+
+    The few Arrow-batched functions (Avro bodies, schema compatibility) run in
+    Python workers, which import this package. When executors do not have it
+    installed, a zip of the package is written to the shared checkpoint folder
+    and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.join("strata", os.path.relpath(full, root)))
+    from strata.sources import fs
+
+    path = f"{checkpoint_dir(spark)}/code-{uuid.uuid4().hex[:12]}/strata.zip"
+    fs.write_bytes(spark, path, buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

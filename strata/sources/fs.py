@@ -43,6 +43,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in found]
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    fs = _fs(spark, path)
+    out = fs.create(_path(spark, path), True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created (callers pass only their own scratch folders)."""
     fs = _fs(spark, path)
