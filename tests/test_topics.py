@@ -174,3 +174,15 @@ def test_avro_subject_versions(spark, small):
     reg = spark.read.parquet(f"{small}/registry_schemas.parquet")
     versions = tp.subject_versions(reg, "telemetry.positions.avro-value")
     assert [v for v, _, _ in versions] == [1, 2]
+
+
+def test_native_avro_probe_falls_back(spark):
+    """Without Spark's Avro module the probe says so and the Arrow decoder is used."""
+    try:
+        from pyspark.sql.avro.functions import from_avro
+
+        spark.range(1).select(from_avro(F.lit(None).cast("binary"), '"long"')).collect()
+        have_module = True
+    except Exception:
+        have_module = False
+    assert avro.native_avro_available(spark) == have_module
