@@ -259,3 +259,15 @@ def load_specs(specs: DataFrame) -> list[BronzeSpec]:
 
 def warn(message: str) -> None:
     warnings.warn(message, stacklevel=3)
+
+
+def load_spec_files(spark, path: str) -> list[BronzeSpec]:
+    """Specs from the JSON files under a folder; a file holds one spec or a list of them.
+
+    The folder is read as one multi-line JSON dataset (a top-level array gives
+    one row per element), so any number of spec files is one Spark read.
+    """
+    df = spark.read.option("multiLine", "true").option("recursiveFileLookup", "true").json(path)
+    if "_corrupt_record" in df.columns:
+        df = df.where(df["_corrupt_record"].isNull()).drop("_corrupt_record")
+    return sorted((BronzeSpec.from_record(_row_dict(r)) for r in df.collect()), key=lambda s: s.name)

@@ -198,3 +198,29 @@ def test_unicode_case_and_space_rules(spark):
     assert touched == {"a", "b", "c"}
     twice, _ = ops.apply_quality_procedures(out, c)
     assert twice.collect() == out.collect()
+
+
+def test_spec_files_one_or_many_per_file(spark, tmp_path):
+    """Spec files made up for the test: one file with a single spec, one with a list."""
+    import json
+
+    from strata.specs import load_spec_files
+
+    one = {"name": "volume_json-bronze.t.a", "catalog": "bronze", "target_schema": "t",
+           "target_table": "a", "continuous": False,
+           "configuration": {"source_path": "/landing/a/", "description": "first"}}
+    many = [
+        {"name": "volume_csv-bronze.t.b", "catalog": "bronze", "target_schema": "t", "target_table": "b",
+         "continuous": False, "configuration": {"source_path": "/landing/b/", "separator": ";"}},
+        {"name": "kafka_json-bronze.t.c", "catalog": "bronze", "target_schema": "t", "target_table": "c",
+         "continuous": True, "configuration": {"kafka_topic": "x", "json_schema": "a int"}},
+    ]
+    (tmp_path / "one.json").write_text(json.dumps(one, indent=2))
+    (tmp_path / "many.json").write_text(json.dumps(many, indent=2))
+    specs = load_spec_files(spark, str(tmp_path))
+    assert [(s.name, s.format) for s in specs] == [
+        ("kafka_json-bronze.t.c", "kafka_json"), ("volume_csv-bronze.t.b", "csv"), ("volume_json-bronze.t.a", "json"),
+    ]
+    assert specs[1].effective_separator == ";" and specs[2].effective_separator == "\t"
+    assert specs[0].effective_offsets == "latest" and specs[0].continuous
+    assert specs[2].target == "bronze.t.a" and specs[2].description == "first"
