@@ -174,3 +174,23 @@ def validate_bronze_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from strata.plans.validation import validate_bronze_specs as check
 
     return check(_t(spark, tables_dir, "bronze_specs"))
+
+
+# Gold spec of the daily craft report, the metadata form of ``daily_craft_summary``.
+DAILY_CRAFT_GOLD_SPEC = """
+{"name": "daily_craft_positions", "source_table": "silver_positions",
+ "filters": [{"column": "craft", "op": "not_null"}, {"column": "timestamp", "op": "not_null"}],
+ "group_by": [{"name": "craft", "column": "craft"},
+              {"name": "day", "column": "timestamp", "derive": "utc_day_of_seconds"}],
+ "metrics": [{"name": "positions", "fn": "count"},
+             {"name": "first_seen", "fn": "min", "column": "timestamp", "derive": "seconds_to_timestamp"},
+             {"name": "last_seen", "fn": "max", "column": "timestamp", "derive": "seconds_to_timestamp"},
+             {"name": "non_success", "fn": "count_not_equal", "column": "message", "arg": "success"}]}
+"""
+
+
+def gold_from_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily craft report computed from its gold spec over the silver table."""
+    from strata.plans.gold_specs import GoldSpec, build_gold
+
+    return build_gold(GoldSpec.from_json(DAILY_CRAFT_GOLD_SPEC), _t(spark, tables_dir, "position_silver"))
