@@ -9,6 +9,7 @@ taken once each, tracked by the stream's checkpoint.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 
@@ -72,6 +73,35 @@ def infer_json_schema(spark: SparkSession, path: str, modified_after: str | None
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
 
+def infer_json_lines(lines: DataFrame, column: str) -> T.StructType:
+    """Infer the schema of JSON text lines already in a DataFrame, on the JVM.
+
+    Uses the same inference as reading JSON files (fields sorted by name,
+    number with text becomes text, ISO date-time text becomes timestamp), so
+    a stream that reads landing files once as text can infer from the batch
+    it already holds.
+    """
+    spark = lines.sparkSession
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    # Dataset.as(Encoder) turns the one text column into a Dataset[String]
+    text = getattr(lines.select(F.col(column).cast("string"))._jdf, "as")(encoder)
+    reader = spark._jsparkSession.read()
+    for k, v in reader_options("json", None).items():
+        reader = reader.option(k, v)
+    schema = T.StructType.fromJson(json.loads(reader.json(text).schema().json()))
+    return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
+
+
+def json_line_stream(spark: SparkSession, path: str, locations: Locations) -> DataFrame:
+    """Landing JSON files as a stream of text lines with the file each came from."""
+    return (
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select(F.col("value").alias("line"), source_file_column(locations).alias("source_file"))
+    )
+
+
 def infer_file_schema(
     spark: SparkSession, fmt: str, path: str, spec=None, modified_after: str | None = None
 ) -> T.StructType:
