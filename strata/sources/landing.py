@@ -1,10 +1,12 @@
 """Landing folders of JSON, CSV, Parquet and XML files as streaming sources.
 
 Each bronze spec reads its landing folder with Spark's file source under a
-schema kept between runs: the schema is inferred from the landed files (only
-files modified since the last inference on later runs), merged into the
-stored one so it only ever widens, and then fixed for the stream. Files are
-taken once each, tracked by the stream's checkpoint.
+schema kept between runs: for CSV, Parquet and XML the schema is inferred
+from the landed files (only files modified since the last inference on later
+runs), merged into the stored one so it only ever widens, and then fixed for
+the stream. JSON files are streamed once as text lines and each batch infers
+from the lines it holds. Files are taken once each, tracked by the stream's
+checkpoint.
 """
 
 from __future__ import annotations
