@@ -212,8 +212,12 @@ class TableStore:
 
     def _write_partitioned(self, name: str, df: DataFrame, partition_by: list[str], tag: str):
         base = self.resolve(name)
+        # Rebalance on the partition columns: adaptive execution gathers each
+        # partition value into few tasks (a few files per day rather than one
+        # per task) and splits a value too large for one task.
         (
-            df.withColumn(_VERSION_COL, F.lit(tag))
+            df.hint("rebalance", *partition_by)
+            .withColumn(_VERSION_COL, F.lit(tag))
             .write.mode("append")
             .partitionBy(*partition_by, _VERSION_COL)
             .parquet(base)
