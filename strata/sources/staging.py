@@ -15,13 +15,6 @@ from strata.session import run_dir
 from strata.sources import fs
 
 
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
-    spark = df.sparkSession
-    path = run_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def staged(df: DataFrame, label: str = "stage"):
     """Stage ``df`` for the duration of a block, then remove the staged files.

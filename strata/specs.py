@@ -8,7 +8,6 @@ that the operators turn into Column expressions.
 from __future__ import annotations
 
 import json
-import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -257,10 +256,6 @@ def load_specs(specs: DataFrame) -> list[BronzeSpec]:
     return [BronzeSpec.from_record(_row_dict(r)) for r in rows]
 
 
-def warn(message: str) -> None:
-    warnings.warn(message, stacklevel=3)
-
-
 def load_spec_files(spark, path: str) -> list[BronzeSpec]:
     """Specs from the JSON files under a folder; a file holds one spec or a list of them.
 
