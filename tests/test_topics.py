@@ -186,3 +186,10 @@ def test_native_avro_probe_falls_back(spark):
     except Exception:
         have_module = False
     assert avro.native_avro_available(spark) == have_module
+
+
+def test_stream_late_drop_counts(spark, medium):
+    df = stream_jobs.stream_late_drop_counts(spark, medium)
+    assert df.columns == ["craft", "window_start", "window_end", "messages", "dropped_late"]
+    assert_same(df, duck(medium), reference_sql.load("stream_late_drop_counts"))
+    assert df.agg(F.sum("dropped_late")).collect()[0][0] > 0
