@@ -19,6 +19,7 @@ _FRAGMENTS = {
     "RULES": "integrity_rules",
     "CLEANED": "cleaned_positions",
     "TOPIC_JSON": "ingest_topic_json",
+    "TYPED": "typed_positions",
 }
 
 
