@@ -193,3 +193,10 @@ def test_stream_late_drop_counts(spark, medium):
     assert df.columns == ["craft", "window_start", "window_end", "messages", "dropped_late"]
     assert_same(df, duck(medium), reference_sql.load("stream_late_drop_counts"))
     assert df.agg(F.sum("dropped_late")).collect()[0][0] > 0
+
+
+def test_unified_positions_match_sql(spark, small):
+    con = duck(small)
+    avro_rows = topic_jobs.ingest_topic_avro(spark, small).toPandas()
+    con.register("avro_rows", avro_rows)
+    assert_same(topic_jobs.unified_positions(spark, small), con, reference_sql.load("unified_positions"))
