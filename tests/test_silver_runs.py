@@ -146,3 +146,13 @@ def test_hidden_day_partitions(spark, small):
     assert store.read(c.destination_table).columns == SILVER + ["write_date"]
     assert "day" in store.read(c.destination_table, include_hidden=True).columns
     assert len(m.dirs) > 1
+
+
+def test_avro_contract_matches_sql(spark, small):
+    from strata.jobs import topic_jobs
+
+    con = duck(small)
+    con.register("avro_rows", topic_jobs.ingest_topic_avro(spark, small).toPandas())
+    df = jobs.refresh_silver_avro_positions(spark, small)
+    cols = ["craft", "ts", "lat", "lon", "status", "alt_km", "tags", "kafka_timestamp"]
+    assert_same(df, con, reference_sql.load("refresh_silver_avro_positions"), cols)
