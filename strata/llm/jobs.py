@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import common, decontaminate, line_dedup, mixing, quality, simhash, toxicity
+from strata.llm import common, decontaminate, language_model, line_dedup, mixing, quality, simhash, toxicity
 from strata.llm import personal_data as pii
 from strata.plans.inputs import read_table
 from strata.session import configure
@@ -71,3 +71,11 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = pii.find_personal_data(read_table(spark, tables_dir, "documents"))
     counts = [F.size(F.filter(F.col("base.kind"), lambda kind: kind == k)).cast("long").alias(f"n_{k}") for k in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"), pii.span_list(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them; the rest are held out."""
+    configure(spark)
+    held_out = common.fold(F.col("doc_id"), 5) == 1
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
+    return language_model.score_texts(docs).withColumn("held_out", held_out)
