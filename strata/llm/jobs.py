@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import common, decontaminate, language_model, line_dedup, mixing, quality, simhash, toxicity
+from strata.llm import common, decontaminate, language_model, line_dedup, mixing, passages, quality, simhash, toxicity
 from strata.llm import personal_data as pii
 from strata.plans.inputs import read_table
 from strata.session import configure
@@ -79,3 +79,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = common.fold(F.col("doc_id"), 5) == 1
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("train"))
     return language_model.score_texts(docs).withColumn("held_out", held_out)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    configure(spark)
+    return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
