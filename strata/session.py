@@ -8,6 +8,7 @@ that every executor sees it and it survives executor loss.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -83,20 +84,26 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared working folder of the session.
 
-    When the session names none (a local test session), a private folder is
-    created and registered, so ``DataFrame.checkpoint`` and stream checkpoints
-    work the same way as on a cluster.
+    ``spark.checkpoint.dir`` comes first, then a folder given through
+    ``SparkContext.setCheckpointDir``. A session on one machine that names
+    neither gets a private folder of its own; a cluster session must name one,
+    because its executors do not see each other's disks.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="strata-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    jsc = spark.sparkContext._jsc
-    if jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    named = context.getConf().get(CHECKPOINT_CONF)
+    if named:
+        if current.isEmpty():
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if current.isEmpty():
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="strata-ckpt-"))
+        current = context._jsc.sc().getCheckpointDir()
+    return current.get().rstrip("/")
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
