@@ -11,7 +11,10 @@ classified AS (
                             AND b.message IS NOT DISTINCT FROM s.message
                             AND b.ingested_at IS NOT DISTINCT FROM s.ingested_at) THEN 'same'
               WHEN kc.n IS NOT NULL THEN 'differs' ELSE 'absent' END AS status,
-         kc.n
+         s.craft, s."timestamp", kc.n
   FROM s LEFT JOIN kc ON kc.craft = s.craft AND kc."timestamp" = s."timestamp"
+),
+per_key AS (
+  SELECT status, craft, "timestamp", count(*) AS rows, any_value(n) AS n FROM classified GROUP BY 1, 2, 3
 )
-SELECT status, count(*) AS rows, coalesce(sum(n), 0) AS bronze_rows FROM classified GROUP BY status
+SELECT status, sum(rows) AS rows, coalesce(sum(n), 0) AS bronze_rows FROM per_key GROUP BY status

@@ -191,29 +191,14 @@ def prepare_batch(df: DataFrame, contract: DataContract) -> DataFrame:
     """Typed rows to silver rows: keep latest per key, drop null rows, clean.
 
     When cleaning changes a key column, keys that became equal are resolved
-    again with the same order.
+    again with the same order. Both steps take a partial top-1 before their own
+    shuffle, so no task receives all rows that share one part of the key.
     """
     keys = list(contract.pk_columns)
     order = tie_break_columns(df, contract)
-    touched_keys = cleaned_key_columns(contract) & set(keys)
-    stable = [k for k in keys if k not in touched_keys]
-    if touched_keys and stable:
-        # Both keep-latest steps group by keys that contain the key columns
-        # cleaning leaves alone, so one hash partitioning on those serves both
-        # and the second step needs no shuffle of its own.
-        df = df.repartition(*[F.col(k) for k in stable])
     deduped = latest_per_key(df, keys, order)
     kept = drop_null_rows(deduped, contract.required_columns)
     cleaned, touched = apply_quality_procedures(kept, contract)
     if touched & set(keys):
         cleaned = latest_per_key(cleaned, keys, order)
     return cleaned
-
-
-def cleaned_key_columns(contract: DataContract) -> set[str]:
-    """Columns some known quality procedure of the contract rewrites."""
-    out: set[str] = set()
-    for p in contract.quality_procedures:
-        if p.procedure in PROCEDURES:
-            out.update(p.columns)
-    return out

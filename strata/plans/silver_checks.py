@@ -41,10 +41,14 @@ def silver_bronze_reconciliation(silver: DataFrame, bronze_clean: DataFrame) ->
         .when(F.col("bronze_rows").isNotNull(), "differs")
         .otherwise("absent")
     )
+    # silver rows that share a key and a status stand for the same bronze rows
+    per_key = with_counts.groupBy(status.alias("status"), *keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("bronze_rows").alias("bronze_rows")
+    )
     return (
-        with_counts.groupBy(status.alias("status"))
+        per_key.groupBy("status")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("rows").alias("rows"),
             F.coalesce(F.sum("bronze_rows"), F.lit(0)).cast("bigint").alias("bronze_rows"),
         )
     )

@@ -57,6 +57,12 @@ def source_file_column(locations: Locations) -> Column:
 
 
 # -- schema inference --------------------------------------------------------
+# A file stream forgets and skips files that are older than the newest one by more
+# than this age, a week by default. Producers send files with old dates, so no
+# file may ever be too old.
+STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+
 def reader_options(fmt: str, spec) -> dict:
     if fmt == "json":
         return {"inferTimestamp": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
@@ -67,10 +73,8 @@ def reader_options(fmt: str, spec) -> dict:
     return {}
 
 
-def infer_json_schema(spark: SparkSession, path: str, modified_after: str | None = None) -> T.StructType:
+def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     reader = spark.read.options(**reader_options("json", None), recursiveFileLookup="true")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
     schema = reader.json(path).schema
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
@@ -98,23 +102,21 @@ def json_line_stream(spark: SparkSession, path: str, locations: Locations) -> Da
     """Landing JSON files as a stream of text lines with the file each came from."""
     return (
         spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
+        .options(**STREAM_OPTIONS)
         .load(path)
         .select(F.col("value").alias("line"), source_file_column(locations).alias("source_file"))
     )
 
 
 def infer_file_schema(
-    spark: SparkSession, fmt: str, path: str, spec=None, modified_after: str | None = None
+    spark: SparkSession, fmt: str, path: str, spec=None
 ) -> T.StructType:
-    """Infer the schema of the files under ``path`` (all, or those modified after a time)."""
+    """Infer the schema of the files under ``path``."""
     if fmt == "json":
-        return infer_json_schema(spark, path, modified_after)
+        return infer_json_schema(spark, path)
     if fmt == "csv":
-        return infer_csv_schema(spark, path, spec.effective_separator, modified_after)
+        return infer_csv_schema(spark, path, spec.effective_separator)
     reader = spark.read.options(**reader_options(fmt, spec), recursiveFileLookup="true")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
     if fmt == "parquet":
         reader = reader.option("mergeSchema", "true")
     return reader.format(fmt).load(path).schema
@@ -126,15 +128,13 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
-def delimited_lines(spark: SparkSession, path: str, modified_after: str | None = None) -> DataFrame:
+def delimited_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the delimited files under ``path`` with their file and line number.
 
     Each file is read whole by one task, so line numbers are exact; landing
     files are small exports, and Spark spreads files over tasks.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
-    if modified_after:
-        reader = reader.option("modifiedAfter", modified_after)
     files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -227,8 +227,8 @@ def columns_to_schema(rows) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPE_BY_NAME[t], True) for c, (_, t) in ordered])
 
 
-def infer_csv_schema(spark: SparkSession, path: str, sep: str, modified_after: str | None = None) -> T.StructType:
-    lines = delimited_lines(spark, path, modified_after).withColumn("folder", F.lit(path)).withColumn("sep", F.lit(sep))
+def infer_csv_schema(spark: SparkSession, path: str, sep: str) -> T.StructType:
+    lines = delimited_lines(spark, path).withColumn("folder", F.lit(path)).withColumn("sep", F.lit(sep))
     rows = infer_delimited_columns(lines).select("column", "ordinal", "data_type").collect()
     return columns_to_schema([(r["column"], r["ordinal"], r["data_type"]) for r in rows])
 
@@ -244,8 +244,7 @@ def landing_stream(
     reader = (
         spark.readStream.format(fmt)
         .schema(read_schema)
-        .options(**reader_options(fmt, spec))
-        .option("recursiveFileLookup", "true")
+        .options(**reader_options(fmt, spec), **STREAM_OPTIONS)
     )
     df = reader.load(path)
     if "source_file" in schema.fieldNames():

@@ -27,8 +27,8 @@ def test_mark_filter_reaches_the_scan_and_top1_is_partial(spark, small):
     batch = ops.prepare_batch(ops.map_columns(scan, c), c)
     text = plan_text(batch)
     assert "GreaterThan(ingested_at" in text
-    assert "WindowGroupLimit" in text
-    assert text.count("Exchange") == 1
+    for below in text.split("Exchange")[1:]:
+        assert below.index("WindowGroupLimit") < (below + "Scan").index("Scan")  # a top-1 before every shuffle
     assert "source_file" not in text.split("ReadSchema:")[1].split("\n")[0]
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
