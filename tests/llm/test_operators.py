@@ -123,7 +123,7 @@ def test_shared_passages_are_found(spark):
 
 def test_compact_windows_cover_every_passage():
     values = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64)
-    windows = list(zip(*passages.compact_windows(values, 20)))
+    windows = list(zip(*passages.compact_windows(values, passages.passage_minima(values, 20), 20)))
     for i in range(0, 280, 7):
         for j in range(i + 20, 300, 11):
             lowest = i + int(values[i:j].argmin())
