@@ -4,9 +4,9 @@ A framed value is one zero byte, a four-byte big-endian schema id, then the
 Avro binary body. The frame is split with native expressions. The body is
 decoded on the executors, batch by batch through Arrow, with the writer
 schema of its id resolved to a reader schema by field name (reader defaults
-fill fields the writer lacks). When Spark's own Avro module is on the
-classpath its decoder could take the body instead; this build does not ship
-it, so the small decoder below does the work.
+fill fields the writer lacks). Spark's own Avro module is not used where it is
+present, because it accepts bytes left after the record: a message decodes
+alike on every cluster.
 """
 
 from __future__ import annotations
@@ -312,8 +312,6 @@ def decode_registry_frames(
     """
     if mode not in ("PERMISSIVE", "FAILFAST"):
         raise ValueError(f"unknown decode mode {mode!r}")
-    if native_avro_available(df.sparkSession):
-        return _decode_natively(df, value_col, writer_schemas, reader_schema, mode, out_col)
     ship_package(df.sparkSession)
     reader = parse_schema(reader_schema)
     raw_type = T.StructType([*spark_type(reader).fields, T.StructField("__decoded", T.BooleanType())])
@@ -367,48 +365,6 @@ def decode_registry_frames(
     return decoded
 
 
-_NATIVE: dict[str, bool] = {}
-
-
-def native_avro_available(spark) -> bool:
-    """Whether Spark's own Avro functions are on the classpath (probed once per application)."""
-    app = spark.sparkContext.applicationId
-    if app not in _NATIVE:
-        try:
-            from pyspark.sql.avro.functions import from_avro
-
-            spark.range(1).select(from_avro(F.lit(None).cast("binary"), '"long"')).collect()
-            _NATIVE[app] = True
-        except Exception:
-            _NATIVE[app] = False
-    return _NATIVE[app]
-
-
-def _decode_natively(df, value_col, writer_schemas, reader_schema, mode, out_col):
-    """Decode with ``from_avro``, one branch per writer id, resolved to the reader schema.
-
-    Spark's Avro reader converts logical types itself. It does not check for
-    bytes left after the record, which the Python decoder does.
-    """
-    from pyspark.sql.avro.functions import from_avro
-
-    value = F.col(value_col)
-    sid = frame_schema_id(value)
-    body = F.expr(f"substring(`{value_col}`, 6)")
-    good_frame = value.isNotNull() & (frame_magic(value) == F.lit(bytes([0]))) & sid.isNotNull()
-    decoded = None
-    for k, text in writer_schemas.items():
-        branch = from_avro(body, text, {"mode": mode, "avroSchema": reader_schema})
-        decoded = F.when(sid == int(k), branch) if decoded is None else decoded.when(sid == int(k), branch)
-    record = F.when(good_frame, decoded)
-    if mode == "FAILFAST":
-        known = sid.isin([int(k) for k in writer_schemas])
-        record = F.when(good_frame & known, record).otherwise(
-            F.raise_error(F.lit("undecodable message value: bad frame or unknown schema id"))
-        )
-    return df.withColumn(out_col, record)
-
-
 def is_decodable(writer_schemas: dict[int, str]):
     """A pandas UDF returning, per framed value, whether its body decodes fully with its id's schema."""
     writers_text = {int(k): v for k, v in writer_schemas.items()}
@@ -479,7 +435,7 @@ def _compatible(reader, writer) -> bool:
                 return False
         return True
     if rt == "enum":
-        return set(writer["symbols"]) <= set(reader["symbols"]) or "default" in reader
+        return set(writer["symbols"]) <= set(reader["symbols"])
     if rt == "array":
         return _compatible(reader["items"], writer["items"])
     if rt == "map":

@@ -2,11 +2,11 @@
 
 Each bronze spec reads its landing folder with Spark's file source under a
 schema kept between runs: for CSV, Parquet and XML the schema is inferred
-from the landed files (only files modified since the last inference on later
-runs), merged into the stored one so it only ever widens, and then fixed for
-the stream. JSON files are streamed once as text lines and each batch infers
-from the lines it holds. Files are taken once each, tracked by the stream's
-checkpoint.
+from the landed files, merged into the stored one so it only ever widens, and
+then fixed for the stream. JSON files are streamed once as text lines and each
+batch infers from the lines it holds. CSV files are streamed as text lines too, and
+each file's own header says which column a field belongs to. Files are taken
+once each, tracked by the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 
 def delimited_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the delimited files under ``path`` with their file and line number.
+    """Lines of the delimited files under ``path`` with their file and line number, from the header on.
 
     Each file is read whole by one task, so line numbers are exact; landing
     files are small exports, and Spark spreads files over tasks.
@@ -142,7 +142,7 @@ def delimited_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     lines = files.select(
         "file_path", "modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("line_no", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"^\s*\n|\n$", ""), "\n", -1)).alias("line_no", "line"),
     )
     return lines
 
@@ -154,7 +154,7 @@ def infer_delimited_columns(lines: DataFrame) -> DataFrame:
     Returns ``folder, column, ordinal, data_type``.
     """
     stripped = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    headers = stripped.where(F.col("line_no") == 0).select(
+    headers = stripped.where((F.col("line_no") == 0) & (F.col("line") != "")).select(
         "folder", "file_path", "modified_at",
         F.posexplode(_split_by(F.col("line"), F.col("sep"))).alias("pos", "column"),
     )
@@ -227,6 +227,44 @@ def columns_to_schema(rows) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPE_BY_NAME[t], True) for c, (_, t) in ordered])
 
 
+def csv_line_stream(spark: SparkSession, path: str, locations: Locations) -> DataFrame:
+    """Landing CSV files as a stream of text lines with the file and the place in it each came from."""
+    lines = spark.readStream.format("text").options(**STREAM_OPTIONS).load(path)
+    return lines.select(
+        F.col("value").alias("line"), source_file_column(locations).alias("source_file"),
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"),
+    )
+
+
+def parse_csv_lines(lines: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
+    """Rows of a batch of ``csv_line_stream``, each field placed by its own file's header.
+
+    Columns of ``schema`` that a file lacks are null in its rows, as are values
+    that do not fit the column's type. Blank lines are skipped. Of a name that a header
+    repeats, the first column counts.
+    """
+    # a file's first block is read in order by one task, so its least row number is the header
+    numbered = lines.withColumn("row", F.monotonically_increasing_id()).where(~F.col("line").rlike(r"^\s*$"))
+    top = numbered.where("block_start = 0").groupBy("file_path").agg(F.min(F.struct("row", "line")).alias("top"))
+    top = top.select(F.col("file_path").alias("of_file"), F.col("top.row").alias("top_row"), F.col("top.line").alias("header"))
+    width = top.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(sep), F.lit(""))))).first()[0]
+    fields = ", ".join(f"c{i} string" for i in range((width or 0) // len(sep) + 1))
+
+    def split(line: Column) -> Column:
+        parsed = F.from_csv(line, fields, {"sep": sep, "mode": "PERMISSIVE"})
+        return F.array(*(parsed[name.split()[0]] for name in fields.split(", ")))
+
+    top = top.withColumn("names", split(F.col("header"))).drop("header")
+    rows = numbered.join(top, F.col("file_path") == F.col("of_file")).where("row != top_row")
+    rows = rows.select("source_file", "names", split(F.col("line")).alias("cells"))
+
+    def cell(field: T.StructField) -> Column:
+        place = F.array_position("names", F.lit(field.name)).cast("int")
+        return F.when(place > 0, F.get("cells", place - 1)).try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*(cell(f) for f in schema.fields if f.name != "source_file"), "source_file")
+
+
 def infer_csv_schema(spark: SparkSession, path: str, sep: str) -> T.StructType:
     lines = delimited_lines(spark, path).withColumn("folder", F.lit(path)).withColumn("sep", F.lit(sep))
     rows = infer_delimited_columns(lines).select("column", "ordinal", "data_type").collect()

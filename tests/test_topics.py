@@ -176,16 +176,13 @@ def test_avro_subject_versions(spark, small):
     assert [v for v, _, _ in versions] == [1, 2]
 
 
-def test_native_avro_probe_falls_back(spark):
-    """Without Spark's Avro module the probe says so and the Arrow decoder is used."""
-    try:
-        from pyspark.sql.avro.functions import from_avro
-
-        spark.range(1).select(from_avro(F.lit(None).cast("binary"), '"long"')).collect()
-        have_module = True
-    except Exception:
-        have_module = False
-    assert avro.native_avro_available(spark) == have_module
+def test_avro_bytes_after_the_record_give_null(spark, small):
+    reg = tp.all_schemas(spark.read.parquet(f"{small}/registry_schemas.parquet"))
+    known = spark.read.parquet(f"{small}/topic_avro_messages.parquet").select("value")
+    good = avro.decode_registry_frames(known, "value", reg, reg[101]).where("payload is not null").select("value").limit(5)
+    longer = good.select(F.concat("value", F.lit(b"\x00")).alias("value"))
+    decoded = avro.decode_registry_frames(longer, "value", reg, reg[101])
+    assert decoded.count() == 5 and decoded.where("payload is not null").count() == 0
 
 
 def test_stream_late_drop_counts(spark, medium):
