@@ -15,6 +15,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 
 _FRAGMENTS = {
     "BATCH": "silver_positions_batch",
+    "LANDED": "landed_positions",
     "REGISTRY": "current_registry",
     "RULES": "integrity_rules",
     "CLEANED": "cleaned_positions",

@@ -67,6 +67,12 @@ def observation_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.observation_sessions(_t(spark, tables_dir, "position_bronze"))
 
 
+def positions_with_craft_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gold.positions_with_craft_history(
+        _t(spark, tables_dir, "position_silver"), _t(spark, tables_dir, "craft_registry")
+    )
+
+
 # -- bronze health ------------------------------------------------------------
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return br.late_arrival_report(_t(spark, tables_dir, "position_bronze"))

@@ -11,11 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.jobs.topic_jobs import load_topic
 from strata.operators import contract_ops as ops
-from strata.operators.marks import mark_literal
+from strata.operators.marks import mark_literal, read_mark
 from strata.plans import inputs
-from strata.plans.silver import RefreshOptions, refresh_silver, run_report
+from strata.plans.landing_reports import landed_rows, records_below_mark
+from strata.plans.silver import RefreshOptions, changes_table, refresh_silver, run_report
 from strata.session import configure
+from strata.sources.tables import conform
 from strata.functions.timefns import utc_day
 
 POSITIONS_CONTRACT = "1"
@@ -139,6 +142,27 @@ def partitioned_silver_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(c.destination_table)
 
 
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that one contract 1 refresh inserted or replaced, with their old and new values."""
+    store, c, _ = _refresh_positions(spark, tables_dir, RefreshOptions(lenient_casts=True, keep_changes=True))
+    return store.read(changes_table(c.destination_table))
+
+
+def recover_skipped_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after loading the landed records that came too late for the stored mark.
+
+    They replace only older rows, and the mark stays where it is.
+    """
+    store = inputs.silver_store(spark, tables_dir)
+    c = inputs.contract(spark, tables_dir, POSITIONS_CONTRACT)
+    mark = read_mark(store.read("load_marks"), c.contract_id)
+    late = records_below_mark(inputs.read_table(spark, tables_dir, "position_landing"), mark.micros if mark else None)
+    bronze = store.read(c.source_table).schema
+    source = conform(landed_rows(late, bronze), bronze)
+    refresh_silver(spark, store, c, source=source, options=RefreshOptions(lenient_casts=True, only_if_newer=True, use_mark=False))
+    return store.read(c.destination_table)
+
+
 def daily_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract 1 loaded from scratch, one UTC day of ingest time per run."""
     store = inputs.silver_store(spark, tables_dir, with_silver=False, with_marks=False)
@@ -170,37 +194,11 @@ def refresh_silver_crafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(c.destination_table)
 
 
-def _topic_locations(tables_dir: str):
-    from strata.sources.landing import Locations
-
-    return Locations(
-        topic_files={
-            "telemetry.positions.json": (tables_dir, "topic_messages.parquet"),
-            "telemetry.positions.avro": (tables_dir, "topic_avro_messages.parquet"),
-        }
-    )
-
-
-def _load_topic_bronze(spark, tables_dir, store, fmt):
-    """Stream the topic's stored messages into its bronze table from the first offset."""
-    import dataclasses
-
-    from strata.plans.bronze import ingest_spec
-    from strata.session import run_dir
-    from strata.specs import load_specs
-
-    spec = next(s for s in load_specs(inputs.read_table(spark, tables_dir, "bronze_specs")) if s.format == fmt)
-    spec = dataclasses.replace(spec, starting_offsets="earliest")
-    registry = inputs.read_table(spark, tables_dir, "registry_schemas")
-    ingest_spec(spark, store, spec, _topic_locations(tables_dir), run_dir(spark, "streams"), registry)
-    return spec
-
-
 def refresh_silver_topic_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract 2 end to end: JSON topic messages to bronze, then silver."""
     store = inputs.fresh_store(spark, "silver")
     store.attach("load_marks", inputs.table_path(tables_dir, "load_marks"))
-    _load_topic_bronze(spark, tables_dir, store, "kafka_json")
+    load_topic(spark, tables_dir, store, "kafka_json")
     c = inputs.contract(spark, tables_dir, TOPIC_CONTRACT)
     refresh_silver(spark, store, c, options=LENIENT)
     return store.read(c.destination_table)
@@ -209,7 +207,7 @@ def refresh_silver_topic_positions(spark: SparkSession, tables_dir: str) -> Data
 def refresh_silver_avro_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract 3 end to end: registry-framed Avro messages to bronze, then silver."""
     store = inputs.fresh_store(spark, "silver")
-    _load_topic_bronze(spark, tables_dir, store, "kafka_avro")
+    load_topic(spark, tables_dir, store, "kafka_avro")
     c = inputs.contract(spark, tables_dir, AVRO_CONTRACT)
     refresh_silver(spark, store, c, options=LENIENT)
     return store.read(c.destination_table)

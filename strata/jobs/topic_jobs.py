@@ -1,12 +1,14 @@
 """Topic decoding and topic report jobs over a folder of input tables.
 
-The topic tables hold messages in Spark's topic source schema; here they are
-read as stored messages. The live path (``strata.sources.topics``) reads the
-broker with the same schema and feeds the same decoders.
+The topic tables hold messages in Spark's topic source schema. The ingestion
+jobs stream them into bronze tables as they would stream a broker's topic; the
+reports read them as stored messages.
 """
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from strata.functions.geo import longitude_difference
 from strata.operators.contract_ops import latest_per_key
 from strata.plans import inputs
 from strata.plans import topics as tp
-from strata.session import configure
+from strata.plans.bronze import ingest_spec
+from strata.session import configure, run_dir
+from strata.sources.landing import Locations
+from strata.sources.tables import TableStore
 from strata.specs import BronzeSpec, load_specs
 
 JSON_TOPIC = "telemetry.positions.json"
@@ -34,7 +39,30 @@ def spec_for_format(spark: SparkSession, tables_dir: str, fmt: str) -> BronzeSpe
     return specs[0]
 
 
+def load_topic(spark: SparkSession, tables_dir: str, store: TableStore, fmt: str) -> BronzeSpec:
+    """Stream a topic's stored messages into its bronze table, from the first offset."""
+    spec = dataclasses.replace(spec_for_format(spark, tables_dir, fmt), starting_offsets="earliest")
+    locations = Locations(topic_files={
+        JSON_TOPIC: (tables_dir, "topic_messages.parquet"),
+        AVRO_TOPIC: (tables_dir, "topic_avro_messages.parquet"),
+    })
+    ingest_spec(spark, store, spec, locations, run_dir(spark, "streams"), _t(spark, tables_dir, "registry_schemas"))
+    return spec
+
+
 def ingest_topic_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze table of the JSON topic after one run."""
+    store = inputs.fresh_store(spark, "bronze")
+    return store.read(load_topic(spark, tables_dir, store, "kafka_json").target)
+
+
+def ingest_topic_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bronze table of the Avro topic after one run."""
+    store = inputs.fresh_store(spark, "bronze")
+    return store.read(load_topic(spark, tables_dir, store, "kafka_avro").target)
+
+
+def decoded_json_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = spec_for_format(spark, tables_dir, "kafka_json")
     return tp.ingest_topic_json(_t(spark, tables_dir, "topic_messages"), spec.json_schema)
 
@@ -44,7 +72,7 @@ def json_payload_failure_report(spark: SparkSession, tables_dir: str) -> DataFra
     return tp.json_payload_failure_report(_t(spark, tables_dir, "topic_messages"), spec.json_schema)
 
 
-def ingest_topic_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded_avro_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = spec_for_format(spark, tables_dir, "kafka_avro")
     return tp.decode_avro_topic(
         _t(spark, tables_dir, "topic_avro_messages"),
@@ -108,7 +136,7 @@ def feed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("ingested_at").alias("arrival"),
         F.lit(1).alias("precedence"),
     )
-    js = ingest_topic_json(spark, tables_dir).select(
+    js = decoded_json_topic(spark, tables_dir).select(
         text.clean_craft("craft").alias("craft"),
         _second_of(F.col("observed_at").try_cast("timestamp")).alias("second"),
         F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
@@ -116,7 +144,7 @@ def feed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("kafka_timestamp").alias("arrival"),
         F.lit(2).alias("precedence"),
     )
-    av = ingest_topic_avro(spark, tables_dir).select(
+    av = decoded_avro_topic(spark, tables_dir).select(
         text.clean_craft("craft").alias("craft"),
         _second_of(F.col("ts")).alias("second"),
         F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),

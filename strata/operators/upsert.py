@@ -60,6 +60,29 @@ def upsert_if_newer(target: DataFrame, batch: DataFrame, keys, ordering_column:
     return kept.unionByName(written, allowMissingColumns=True)
 
 
+def changed_rows(
+    target: DataFrame, batch: DataFrame, keys, columns, ordering_column: str | None = None
+) -> DataFrame:
+    """What an upsert of ``batch`` does to ``target``: a row per replaced target row and per inserted row.
+
+    ``change`` is update or insert. ``old_`` columns hold the replaced row's
+    values, and ``changed`` names those of ``columns`` that differ (null equals
+    null, NaN equals NaN); all of them are null for inserts. With
+    ``ordering_column``, target rows that are not older stay and are left out.
+    """
+    keys, columns = list(keys), list(columns)
+    old = target.select(*keys, *(F.col(c).alias(f"old_{c}") for c in columns), F.lit(True).alias(_HIT))
+    pairs = batch.select(*keys, *columns).join(old, on=keys, how="left")
+    replaced = F.col(_HIT).isNotNull()
+    if ordering_column is not None:
+        pairs = pairs.where(~replaced | F.coalesce(_newer(F.col(ordering_column), F.col(f"old_{ordering_column}")), F.lit(False)))
+    differing = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"old_{c}")), F.lit(c)) for c in columns)))
+    return pairs.select(
+        F.when(replaced, "update").otherwise("insert").alias("change"),
+        *keys, *columns, *(f"old_{c}" for c in columns), F.when(replaced, differing).alias("changed"),
+    )
+
+
 def matched_rows(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
     """Batch rows whose key is present in the target."""
     keys = list(keys)

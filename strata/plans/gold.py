@@ -8,7 +8,7 @@ size allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.geo import grid_cell, haversine_km
@@ -187,3 +187,30 @@ def observation_sessions(bronze: DataFrame, gap_seconds: int = 1800) -> DataFram
             (F.col("end") - F.col("start")).cast("bigint").alias("seconds"),
         )
     )
+
+
+def positions_with_craft_history(silver: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each position with the registry attributes that its craft had when it was observed.
+
+    A version holds from its ``updated_at`` until the next one of its craft. Of
+    versions with the same instant the last by name, operator and orbit class
+    counts: the others end as they begin, so a position meets one version at most.
+    """
+    second = F.ceil(F.unix_micros("updated_at") / 1_000_000)
+    order = [F.col(c).asc_nulls_first() for c in ("updated_at", "display_name", "operator", "orbit_class")]
+    versions = registry.select(
+        F.col("craft").alias("of_craft"),
+        F.col("display_name").alias("name"),
+        F.trim("operator").alias("operator"),
+        F.upper(F.trim("orbit_class")).alias("orbit_class"),
+        F.col("updated_at").alias("valid_from"),
+        second.alias("first_second"),
+        F.lead(second).over(Window.partitionBy("craft").orderBy(*order)).alias("next_second"),
+    )
+    in_force = (
+        (F.col("craft") == F.col("of_craft"))
+        & (F.col("timestamp") >= F.col("first_second"))
+        & (F.col("next_second").isNull() | (F.col("timestamp") < F.col("next_second")))
+    )
+    positions = silver.select("craft", "timestamp", "latitude", "longitude")
+    return positions.join(versions, in_force, "left").drop("of_craft", "first_second", "next_second")

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from strata.functions.timefns import utc_day_of_seconds
 from strata.operators import contract_ops as ops
 from strata.operators.marks import advance_mark, mark_literal, read_mark
-from strata.operators.upsert import matched_rows, upsert_by_key, upsert_if_newer
+from strata.operators.upsert import changed_rows, matched_rows, upsert_by_key, upsert_if_newer
 from strata.session import write_date_text
 from strata.sources.staging import staged
 from strata.sources.tables import TableStore
@@ -70,12 +70,18 @@ class RefreshOptions:
     now: dt.datetime | None = None
     use_mark: bool = True
     hide_partition_column: bool = False
+    keep_changes: bool = False
 
 
 # Manifest property naming the column a day-partitioned table derives its day from.
 _PARTITION_SOURCE = "partition_day_of"
 
 
+def changes_table(destination: str) -> str:
+    """Table that holds the changes of the destination's latest load, if the load keeps them."""
+    return f"{destination}_changes"
+
+
 def _loaded_through_key(contract_id: str) -> str:
     return f"loaded_through.{contract_id}"
 
@@ -170,6 +176,10 @@ def refresh_silver(
     if target is not None and target.partition_by:
         day_of = target.props.get(_PARTITION_SOURCE, day_of)
     if day_of:
+        if day_of not in contract.pk_columns:
+            raise ValueError(
+                f"contract {contract.contract_id}: {day_of!r} is not a key column, so a key could lie in two days"
+            )
         batch = batch.withColumn(options.partition_column, utc_day_of_seconds(F.col(day_of)))
 
     # 5. materialise once, then commit the next table version
@@ -189,10 +199,18 @@ def refresh_silver(
 def _commit_batch(store, contract, destination, target, batch, day_of, props, options, stats) -> None:
     """Write the staged batch as the new table, or upsert it into the current one."""
     keys = list(contract.pk_columns)
+    values = [m.destination_column for m in contract.column_mapping if m.destination_column not in keys]
+
+    def keep_changes(current, ordering_column=None):
+        # written before the table: a run that stops in between is repeated and writes them anew
+        if options.keep_changes:
+            store.overwrite(changes_table(destination), changed_rows(current, batch, keys, values, ordering_column))
+
     if options.collect_stats:
         stats["batch_rows"] = batch.count()
     if target is None:
         store.create_schema(destination)
+        keep_changes(batch.limit(0))
         part = [options.partition_column] if day_of else None
         if day_of:
             props[_PARTITION_SOURCE] = day_of
@@ -213,6 +231,7 @@ def _commit_batch(store, contract, destination, target, batch, day_of, props, op
             current = current.where(touched)
         if options.collect_stats:
             stats["updated"] = matched_rows(current, batch, keys).count()
+        keep_changes(current, contract.ordering_column if options.only_if_newer else None)
         if options.only_if_newer:
             merged = upsert_if_newer(current, batch, keys, contract.ordering_column)
         else:

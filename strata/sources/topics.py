@@ -9,9 +9,10 @@ committed message.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.payloads import TOPIC_SCHEMA
-from strata.sources.landing import Locations
+from strata.sources.landing import STREAM_OPTIONS, Locations
 
 
 def topic_stream(
@@ -24,7 +25,7 @@ def topic_stream(
         return (
             spark.readStream.format("parquet")
             .schema(TOPIC_SCHEMA)
-            .option("pathGlobFilter", pattern)
+            .options(pathGlobFilter=pattern, maxFileAge=STREAM_OPTIONS["maxFileAge"])
             .load(folder)
         )
     if not locations.bootstrap_servers:
@@ -38,7 +39,13 @@ def topic_stream(
     )
 
 
+def held_offsets(spark: SparkSession, topic: str, locations: Locations) -> dict[str, int]:
+    """The greatest offset that the stored messages of a topic have now, by partition.
 
-def replays_from_start(locations: Locations, topic: str) -> bool:
-    """Stored messages have no broker position; a replay starts at the first message."""
-    return topic in locations.topic_files
+    Empty for a topic on a broker, which itself knows where its end is.
+    """
+    if topic not in locations.topic_files:
+        return {}
+    folder, pattern = locations.topic_files[topic]
+    messages = spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
+    return {str(r["partition"]): r["last"] for r in messages.groupBy("partition").agg(F.max("offset").alias("last")).collect()}

@@ -17,6 +17,11 @@ def test_upsert_only_if_newer(spark, medium):
     assert_same(df, duck(medium), reference_sql.load("upsert_only_if_newer"), SILVER)
 
 
+def test_recovered_positions_leave_newer_rows_and_the_mark(spark, medium):
+    df = jobs.recover_skipped_positions(spark, medium)
+    assert_same(df, duck(medium), reference_sql.load("recover_skipped_positions"), SILVER)
+
+
 def test_refresh_run_report_counts_and_laws(spark, medium):
     df = jobs.refresh_run_report(spark, medium)
     assert_same(df, duck(medium), reference_sql.load("refresh_run_report"))
