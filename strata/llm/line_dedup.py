@@ -12,7 +12,7 @@ BLOCK_TAGS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6
 
 def html_lines(html: Column) -> Column:
     """Visible text of an HTML page, one line per block element."""
-    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
+    text = F.regexp_replace(html, r"(?is)<(?:!--.*?--|(script|style)\b.*?</\1\s*)>", " ")
     text = F.regexp_replace(text, r"\s+", " ")
     text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
@@ -29,7 +29,7 @@ def url_host(url: Column) -> Column:
 
 def _line_keys(text: Column) -> Column:
     """Hashes of the lines of a text without white space around them."""
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", "")))
+    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\n\x0b\f\r"))))
 
 
 def drop_boilerplate_lines(
