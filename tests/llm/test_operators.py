@@ -121,6 +121,16 @@ def test_shared_passages_are_found(spark):
     assert all(r.end_word - r.first_word >= 50 and r.similarity >= 0.8 for r in found)
 
 
+def test_passages_around_a_common_sentence_are_found(spark):
+    sentence = prose(700, 35)
+    rows = [(i, f"{prose(1000 + i, 40)} {sentence} {prose(2000 + i, 40)}") for i in range(60)]
+    for i in range(40):
+        passage = f"{prose(3000 + i, 8)} {sentence} {prose(4000 + i, 7)}"
+        rows += [(100 + 2 * i + j, f"{prose(5000 + 2 * i + j, 30)} {passage} {prose(6000 + 2 * i + j, 30)}") for j in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.same_as) for r in found} == {(i, i ^ 1) for i in range(100, 180)}
+
+
 def test_compact_windows_cover_every_passage():
     values = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64)
     windows = list(zip(*passages.compact_windows(values, passages.passage_minima(values, 20), 20)))
