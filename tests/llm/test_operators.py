@@ -131,6 +131,20 @@ def test_passages_around_a_common_sentence_are_found(spark):
     assert {(r.doc_id, r.same_as) for r in found} == {(i, i ^ 1) for i in range(100, 180)}
 
 
+def test_passages_with_words_that_the_other_text_repeats_are_whole():
+    shared = prose(7, 50)
+    opening, closing = (" ".join(w) for w in (shared.split()[:5], shared.split()[-20:]))
+    a = f"{prose(1, 20)} {shared} {prose(2, 20)}".encode()
+    for b in (f"{opening} {prose(3, 30)} {shared}", f"{shared} {prose(3, 30)} {closing}", f"{closing} {prose(3, 9)} {opening} {prose(4, 9)} {shared} {opening}"):
+        start = b.index(shared)
+        begin = len(b[:start].split())
+        assert passages.shared_passages(a, b.encode(), 50, 0.8) == [(20, 70, begin, begin + 50, 1.0)]
+    # two passages of 50 words that have 20 words in common
+    x, y, z = prose(11, 30), prose(12, 20), prose(13, 30)
+    found = passages.shared_passages(f"{x} {y} {z}".encode(), f"{x} {y} {prose(14, 40)} {y} {z}".encode(), 50, 0.8)
+    assert found == [(0, 50, 0, 50, 1.0), (30, 80, 90, 140, 1.0)]
+
+
 def test_compact_windows_cover_every_passage():
     values = np.random.default_rng(3).integers(0, 2**63, 300, dtype=np.uint64)
     windows = list(zip(*passages.compact_windows(values, passages.passage_minima(values, 20), 20)))
