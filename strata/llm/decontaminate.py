@@ -14,6 +14,7 @@ from strata.llm.common import map_texts, saved
 
 # Each mask compares the words marked 1 and ignores those marked 0.
 MASKS = ("11011011", "111010111", "1100110011")
+MASKED_WORDS = 13  # from this length on, the masks find every stretch with up to a fifth of its words changed
 BLOCK_BYTES = 8 * 1024 * 1024  # benchmark text that is compared at a time
 
 _PLAIN = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(), (string.ascii_lowercase + " " * len(string.punctuation)).encode())
@@ -43,10 +44,21 @@ class BenchmarkIndex:
         self.ids = [i for i, _ in items]
         self.words = [word_hashes(t or b"") for _, t in items]
         self.min_words, self.min_match = min_words, min_match
-        self.tables = [self._table(mask) for mask in MASKS]
-
-    def _table(self, mask: str) -> tuple:
-        hashes = [seed_hashes(w, mask) for w in self.words]
+        runs = [self._unchanged_run(len(w)) for w in self.words]
+        self.tables = [(mask, self._table(mask, self.words)) for mask in MASKS]
+        for n in sorted(set(runs) - {0}):
+            self.tables.append(("1" * n, self._table("1" * n, [w if r == n else w[:0] for w, r in zip(self.words, runs)])))
+
+    def _unchanged_run(self, length: int) -> int:
+        """Words in a row that every match of a short item has unchanged; 0 for items that the masks find."""
+        stretch = min(self.min_words, length)
+        if not 0 < stretch < MASKED_WORDS:
+            return 0
+        changed = stretch - math.ceil(self.min_match * stretch)
+        return max(1, stretch // (changed + 1))
+
+    def _table(self, mask: str, words: list[np.ndarray]) -> tuple:
+        hashes = [seed_hashes(w, mask) for w in words]
         item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
         place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])
         flat = np.concatenate(hashes or [np.zeros(0, np.uint64)])
@@ -59,7 +71,7 @@ class BenchmarkIndex:
         """Verified overlaps: item number, first word in the text, words aligned, and words equal. One for each item at most."""
         words = word_hashes(text)
         lines = set()
-        for mask, (hashes, item, place, present) in zip(MASKS, self.tables):
+        for mask, (hashes, item, place, present) in self.tables:
             seeds = seed_hashes(words, mask)
             at = np.flatnonzero(present[(seeds >> np.uint64(42)).astype(np.int64)])
             low, high = (np.searchsorted(hashes, seeds[at], side) for side in ("left", "right"))
@@ -100,13 +112,13 @@ def benchmark_overlaps(
     some word positions, so a passage is found although words at those positions
     differ. Around every hit, item and document are aligned and compared word
     by word: a stretch of ``min_words`` words (or the whole item, if shorter)
-    must agree in at least ``min_match`` of its words.
+    must agree in at least ``min_match`` of its words. Short items are looked up
+    by the words in a row that the allowed changes leave.
 
     Returns ``id_col, items`` with one row per input row; ``items`` is an array
     of ``(item, first_word, aligned_words, equal_words)`` and empty for clean
-    documents, null and empty texts. Items shorter than the shortest mask can
-    not be found, null items are ignored, and items that repeat are each
-    reported. Other columns are ignored.
+    documents, null and empty texts. Null items and items without words are
+    ignored, and items that repeat are each reported. Other columns are ignored.
 
     The benchmark is the query set: it is sent to the tasks in blocks of at
     most about ``BLOCK_BYTES`` of text, each compared with all documents in one

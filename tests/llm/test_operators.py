@@ -167,6 +167,18 @@ def test_benchmark_passages_with_changed_words(docs, spark):
     assert clean.columns == docs.columns and clean.count() == docs.count()
 
 
+@pytest.mark.parametrize("length", range(1, 15))
+def test_short_benchmark_items_are_found_with_every_allowed_change(length):
+    item = [f"w{i}" for i in range(length)]
+    index = decontaminate.BenchmarkIndex([(1, " ".join(item).encode()), (2, b"")], 13, 0.8)
+    for n in range(4):
+        for changed in itertools.combinations(range(length), n):
+            text = " ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"])
+            stretch = min(length, 13)
+            equal = max(stretch - sum(s <= i < s + stretch for i in changed) for s in range(length - stretch + 1))
+            assert bool(index.overlaps(text.encode())) == (equal >= 0.8 * stretch)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up insults mixed into made-up prose
     def text(i):
