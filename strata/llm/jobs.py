@@ -47,7 +47,7 @@ def page_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     pages = read_table(spark, tables_dir, "pages")
     text = pages.select("page_id", line_dedup.url_host(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
-    cleaned = line_dedup.drop_boilerplate_lines(common.saved(text, "page-text"), "host", "text")
+    cleaned = line_dedup.drop_boilerplate_lines(common.saved(text, "page-text"), "host", "text", count_copies=True)
     return cleaned.select("page.*", "lines_dropped")
 
 

@@ -33,14 +33,16 @@ def _line_keys(text: Column) -> Column:
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, site_col: str, text_col: str, max_ratio: float = 0.08, min_pages: int = 5
+    pages: DataFrame, site_col: str, text_col: str, max_ratio: float = 0.08, min_pages: int = 5, count_copies: bool = False
 ) -> DataFrame:
     """Remove lines that more than ``max_ratio`` of a site's pages hold.
 
-    A line counts once per page, white space around it aside, and pages of one
-    site with the same lines count as one page, so that copies of a page do not
-    turn its text into boilerplate. A line also has to be on ``min_pages``
-    such pages, which keeps small sites whole. Blank lines always stay.
+    A line counts once per page, white space around it aside. Pages of one
+    site with the same lines count as one page, so that copies of a document do
+    not turn its text into boilerplate, unless ``count_copies`` is set: then each
+    page counts, and an error page that a site serves often goes. A line also
+    has to be on ``min_pages`` such pages, which keeps small sites whole. Blank
+    lines always stay.
 
     Returns one row per input row: ``page`` (struct of the input's columns with
     the text replaced, so no name can clash) and ``lines_dropped``. Null texts
@@ -56,10 +58,11 @@ def drop_boilerplate_lines(
     blank = F.xxhash64(F.lit(""))
     keys = F.array_sort(F.array_remove(F.array_distinct(_line_keys(text)), blank))
     lines = pages.where(text.isNotNull()).select(site.alias("site"), keys.alias("keys"))
-    lines = lines.select("site", "keys", F.xxhash64("keys").alias("content"))
-    different = saved(lines.dropDuplicates(["site", "content"]), "page-lines")
-    sizes = different.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = different.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
+    if not count_copies:
+        lines = lines.select("site", "keys", F.xxhash64("keys").alias("content")).dropDuplicates(["site", "content"])
+    counted = saved(lines.select("site", "keys"), "page-lines")
+    sizes = counted.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = counted.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("n"))
     frequent = counts.where(F.col("n") >= min_pages).join(sizes.withColumnRenamed("site", "s"), F.col("site").eqNullSafe(F.col("s")))
     frequent = frequent.where(F.col("n") > max_ratio * F.col("pages"))
     listed = saved(frequent.groupBy("site").agg(F.collect_list("key").alias("frequent")), "boilerplate")

@@ -94,6 +94,14 @@ def test_lines_that_a_site_repeats_go(spark):
     assert line_dedup.drop_boilerplate_lines(pages.limit(0), "site", "text").count() == 0
 
 
+def test_lines_of_a_page_served_often_go_if_copies_count(spark):
+    rows = [(i, "x", "Not found\nTry again" if i % 2 else prose(i, 5)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, site string, text string")
+    for count_copies in (True, False):
+        got = line_dedup.drop_boilerplate_lines(pages, "site", "text", count_copies=count_copies).collect()
+        assert {r.page.page_id: r.lines_dropped for r in got} == {i: 2 * (i % 2) * count_copies for i in range(20)}
+
+
 def test_repeated_words_by_counting():
     for seed in range(40):
         words = [w.encode() for w in random.Random(seed).choices("abcd", k=seed)]
