@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints that meet at a value between them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from strata.llm.common import map_texts, saved
 from strata.llm.components import connected_components
 
 BITS = 64
-SEGMENTS = 4
 HASH_SEED = 42
 
 
@@ -42,11 +41,9 @@ def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3
     return map_texts(docs, text_col, "fingerprint long", batch)
 
 
-def _segment_balls(radius: int) -> list[int]:
-    """Masks that flip up to ``radius`` bits, at most one small ball per segment, as signed longs."""
-    width = BITS // SEGMENTS
-    places = [s * width + b for s in range(SEGMENTS) for b in range(width)]
-    masks = [sum(1 << p for p in chosen) for k in range(radius + 1) for chosen in combinations(places, k)]
+def _flips(radius: int) -> list[int]:
+    """Masks that flip up to ``radius`` bits, as signed longs."""
+    masks = [sum(1 << p for p in chosen) for k in range(radius + 1) for chosen in combinations(range(BITS), k)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
@@ -54,15 +51,15 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """Links between distinct fingerprints (column ``fingerprint``) that join all within ``max_distance`` bits.
 
     Every fingerprint is filed in the table under the values up to half the
-    distance away, found by walking a small Hamming ball inside each of its
-    segments, and looked up in the same way with the other half. Two
+    distance away, found by flipping its bits, and looked up in the same way
+    with the other half. Two
     fingerprints within ``max_distance`` bits always meet at a value between
     them, so no link is lost. A table entry holds at most one fingerprint per
     mask, however many near copies the corpus has, and its members are linked
     to the entry's first one rather than to each other. The complete distance
     of every link is checked at the end.
     """
-    filed, looked_up = _segment_balls(max_distance // 2), _segment_balls(max_distance - max_distance // 2)
+    filed, looked_up = _flips(max_distance // 2), _flips(max_distance - max_distance // 2)
     masks = F.array(*(F.struct(F.lit(m).cast("long").alias("flip"), F.lit(i < len(filed)).alias("filed")) for i, m in enumerate(looked_up)))
     fp = F.col("fingerprint")
     entries = distinct.select("fingerprint", F.explode(masks).alias("m"))
