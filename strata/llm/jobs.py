@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import common, decontaminate, language_model, line_dedup, mixing, passages, quality, simhash, toxicity
+from strata.llm import collocations, common, decontaminate, language_model, line_dedup, mixing, passages, quality, simhash, toxicity
 from strata.llm import personal_data as pii
 from strata.plans.inputs import read_table
 from strata.session import configure
@@ -85,3 +85,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     configure(spark)
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases that stand out in each language: the 2,000 of 2 to 5 words that occur most beyond chance, 100 times or more."""
+    configure(spark)
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
