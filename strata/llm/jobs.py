@@ -6,10 +6,12 @@ parameters meant for production, to a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import collocations, common, decontaminate, language_model, line_dedup, mixing, passages, quality, simhash, toxicity
+from strata.llm import bpe, collocations, common, decontaminate, language_model, line_dedup, mixing, passages, quality, simhash, toxicity
 from strata.llm import personal_data as pii
 from strata.plans.inputs import read_table
 from strata.session import configure
@@ -91,3 +93,18 @@ def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases that stand out in each language: the 2,000 of 2 to 5 words that occur most beyond chance, 100 times or more."""
     configure(spark)
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the text they decode to.
+
+    The tokenizer file ``byte_bpe_50k.json`` is taken from ``tokenizer_dir``, or from the folder named by TOKENIZER_DIR.
+    """
+    configure(spark)
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    decoded = bpe.decode_ids(encoded, tokenizer)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    )
