@@ -14,18 +14,17 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import tiktoken
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
-from tokenizers import Tokenizer
 
-from strata.llm.common import saved
+from strata.llm.common import key_filter, saved
 
 # Chunks are about 2 ** CHUNK_BITS bytes long, and no shorter than LEAST_CHUNK.
 CHUNK_BITS, LEAST_CHUNK = 10, 128
@@ -46,76 +45,79 @@ def chunk_ends(text: bytes) -> list[int]:
     return [*ends, len(text)]
 
 
+# How byte-level BPE splits a text into words before it merges bytes within them
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Codec:
-    """A tokenizer file's encoder, and the bytes that each of its ids stands for."""
+    """Encoder and decoder of a byte-level BPE tokenizer file in the JSON format of the tokenizers library.
+
+    The texts are encoded by tiktoken, which is several times faster and merges
+    by id; so the file's merges must make ids in rising order, as training does.
+    """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        split = spec["pre_tokenizer"] or {}
-        if spec["model"]["type"] != "BPE" or spec["normalizer"] or split.get("type") != "ByteLevel" or not split["use_regex"] or split["add_prefix_space"]:
+        split, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
+        plain_split = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        plain_added = not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized"))
+        vocabulary = spec["model"]["vocab"]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        merged = [vocabulary[a + b] for a, b in pairs]
+        if spec["model"]["type"] != "BPE" or spec["normalizer"] or not plain_split or not plain_added or merged != sorted(merged):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         # printable bytes stand for themselves, the others for the characters from 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in plain]
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
-        added = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
-        vocabulary = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in added} | added
-        self.bytes = [vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)]
+        special = {t["content"]: t["id"] for t in added}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        text_of = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        self.bytes = [text_of.get(i, b"") for i in range(max(text_of) + 1)]
         self.lengths = np.array([len(b) for b in self.bytes])
+        # a space before a visible character starts a word wherever it stands
+        self.starts = np.array([len(b) > 1 and b[0] == 32 and 32 < b[1] < 127 for b in self.bytes])
         # How far the text beyond a place can change how it is split there: an added token, a character or "'re"
-        self.margin = max(map(len, added.values()), default=0) + 4
+        self.margin = max((len(t.encode()) for t in special), default=0) + 4
 
-    def ids(self, texts: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False)]
+    def ids(self, text: bytes) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all").astype(np.int32)
 
-    def with_starts(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids times two, plus one where a word starts."""
-        made = []
-        for e in self.tokenizer.encode_batch([t.decode() for t in texts], add_special_tokens=False):
-            words = np.array([-1 if w is None else w for w in e.word_ids], np.int32)
-            made.append(np.array(e.ids, np.int32) * 2 + (np.diff(words, prepend=-2) != 0))
-        return made
+    def text(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
-    def text(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def _word_before_end(self, ids: np.ndarray) -> int | None:
+        """The last token that surely starts a word, at least the margin before the end."""
+        before_end = np.cumsum(self.lengths[ids[::-1]])[::-1]
+        safe = np.flatnonzero(self.starts[ids] & (before_end >= self.margin))
+        return int(safe[-1]) if len(safe) else None
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Encoding of a text from those of its two parts, all as ``with_starts`` gives them."""
+        """Ids of a text from those of its two parts."""
         if not len(left) or not len(right):
             return right if len(right) else left
-        margin = self.margin
-        near = left[-4 * margin :]
-        before_end = np.cumsum(self.lengths[near[::-1] >> 1])[::-1]
-        safe = np.flatnonzero((near & 1 == 1) & (before_end >= margin))
-        if len(safe):
-            at = len(left) - len(near) + int(safe[-1])
-        else:
-            before_end = np.cumsum(self.lengths[left[::-1] >> 1])[::-1]
-            safe = np.flatnonzero((left & 1 == 1) & (before_end >= margin))
-            at = int(safe[-1]) if len(safe) else 0
-        tail = self.text((left[at:] >> 1).tolist())
-        take = 2 * margin
+        near = max(len(left) - 4 * self.margin, 0)
+        at = self._word_before_end(left[near:])
+        at = near + at if at is not None else self._word_before_end(left) or 0
+        tail, take = self.text(left[at:]), self.margin
         while True:
-            # as many tokens of the right part as end at a word
+            # as many tokens of the right part as end where a word starts
             take = min(2 * take, len(right))
-            while take < len(right) and not right[take] & 1:
+            while take < len(right) and not self.starts[right[take]]:
                 take += 1
             ahead = right[:take]
-            window = tail + self.text((ahead >> 1).tolist())
-            again = self.with_starts([window])[0]
+            window = tail + self.text(ahead)
+            again = self.ids(window)
             if take == len(right):
                 return np.concatenate([left[:at], again])
-            new_at = np.cumsum(self.lengths[again >> 1]) - self.lengths[again >> 1]
-            old_at = len(tail) + np.cumsum(self.lengths[ahead >> 1]) - self.lengths[ahead >> 1]
-            new_words = np.flatnonzero((again & 1 == 1) & (new_at >= len(tail) + margin) & (new_at <= len(window) - margin))
-            old_words = np.flatnonzero(ahead & 1)
-            _, new, old = np.intersect1d(new_at[new_words], old_at[old_words], assume_unique=True, return_indices=True)
-            if len(new):
-                return np.concatenate([left[:at], again[: new_words[new[0]]], right[old_words[old[0]] :]])
+            new_at = np.cumsum(self.lengths[again]) - self.lengths[again]
+            old_at = len(tail) + np.cumsum(self.lengths[ahead]) - self.lengths[ahead]
+            new = np.flatnonzero(self.starts[again] & (new_at >= len(tail) + self.margin) & (new_at <= len(window) - self.margin))
+            old = np.flatnonzero(self.starts[ahead])
+            _, agreed, same = np.intersect1d(new_at[new], old_at[old], assume_unique=True, return_indices=True)
+            if len(agreed):
+                return np.concatenate([left[:at], again[: new[agreed[0]]], right[old[same[0]] :]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -128,10 +130,6 @@ def _definition(tokenizer_file: str) -> str:
         return f.read()
 
 
-def _text_key(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``ids``: the token ids of each whole text, as the tokenizer's own encoder gives them.
 
@@ -140,15 +138,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     special tokens are added, but those that stand in a text are found. An empty
     table gives an empty result.
 
-    Texts that share a chunk with another are found by joins on digests. Only
-    these texts and the ids of shared chunks move between tasks while the list
-    of such texts is small enough for Spark to broadcast; beyond that, all texts
-    move once.
+    Texts that share a chunk with another are found by joins on digests, and
+    only they and the ids of shared chunks move between tasks.
     """
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(_definition(tokenizer_file))
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), text.alias("text")).withColumn("text_key", _text_key(F.col("text")))
+    others = [c for c in docs.columns if c not in (text_col, "ids")]
+    rest = F.struct(F.col(f"`{text_col}`").isNull().alias("no text"), *(F.col(f"`{c}`") for c in others))
+    rows = docs.select(rest.alias("doc"), text.alias("text")).withColumn("text_key", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,8 +163,14 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     first_use = F.min(F.struct("text_key", "from", "to")).alias("first")
     shared = saved(chunks.groupBy("chunk").agg(F.count("*").alias("uses"), first_use).where("uses > 1").select("chunk", "first"), "shared-chunks")
     uses = saved(chunks.join(shared.select("chunk"), "chunk").distinct(), "chunk-uses")
-    sharing = saved(uses.select("text_key").distinct(), "sharing-texts")
-    together = saved(rows.join(sharing, "text_key", "left_semi"), "sharing-rows")
+    may_share = key_filter(uses.select(F.xxhash64("text_key")))
+    hashed = rows.select("doc", "text", "text_key", F.xxhash64("text_key").alias("hash"))
+
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_share(batch.column(3).to_numpy())))
+
+    together = saved(hashed.mapInArrow(sharing, hashed.schema), "sharing-texts")
 
     # one text gives each shared chunk; its copies are dropped before anything is encoded
     owners = shared.groupBy("first.text_key").agg(F.collect_list(F.struct("first.from", "first.to", "chunk")).alias("own"))
@@ -176,38 +180,40 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer.value)
         for batch in batches:
-            made = [e.tobytes() for e in codec.with_starts(batch.column(1).to_pylist())]
+            made = [codec.ids(text).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], names=["chunk", "encoded"])
 
     encoded = saved(given.groupBy("chunk").agg(F.min("text").alias("text")).mapInArrow(encode_chunks, "chunk binary, encoded binary"), "encoded-chunks")
     known = uses.join(encoded, "chunk").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("from", "to", "encoded"))).alias("known"))
 
-    out = StructType([*rows.select("doc").schema.fields]).add("ids", ArrayType(IntegerType()))
-    kinds = to_arrow_schema(out)
-
-    def encode_plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer.value)
-        for batch in batches:
-            ids = pa.array(codec.ids(batch.column(1).to_pylist()), kinds.field("ids").type)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["doc", "ids"])
+    out = StructType([*rows.select("doc", "text").schema.fields]).add("ids", ArrayType(IntegerType()))
+    ids_type = to_arrow_schema(out).field("ids").type
 
     def encode_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer.value)
         for batch in batches:
             made = []
-            for text, known in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                so_far, at = np.zeros(0, np.int32), 0
-                for chunk in [*known, {"from": len(text), "to": len(text), "encoded": b""}]:
+            for text, known in zip(batch.column(1), batch.column(2)):
+                text, so_far, at = text.as_py(), np.zeros(0, np.int32), 0
+                for chunk in [*(known.as_py() or []), {"from": len(text), "to": len(text), "encoded": b""}]:
                     if chunk["from"] > at:
-                        so_far = codec.join(so_far, codec.with_starts([text[at : chunk["from"]]])[0])
+                        so_far = codec.join(so_far, codec.ids(text[at : chunk["from"]]))
                     so_far = codec.join(so_far, np.frombuffer(chunk["encoded"], np.int32))
                     at = chunk["to"]
-                made.append(so_far >> 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, kinds.field("ids").type)], names=["doc", "ids"])
+                made.append(so_far)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(made, ids_type)], names=["doc", "text", "ids"])
+
+    def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(tokenizer.value)
+        for batch in batches:
+            batch = batch.filter(pa.array(~may_share(batch.column(3).to_numpy())))
+            made = pa.array([codec.ids(text.as_py()) for text in batch.column(1)], ids_type)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], made], names=["doc", "text", "ids"])
 
-    alone = rows.join(sharing, "text_key", "left_anti").select("doc", "text").mapInArrow(encode_plain, out)
-    joined = together.join(known, "text_key").select("doc", "text", "known").mapInArrow(encode_around, out)
-    return alone.unionByName(joined).select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "ids"), "ids")
+    joined = together.join(known, "text_key", "left").select("doc", "text", "known")
+    made = hashed.mapInArrow(encode_alone, out).unionByName(joined.mapInArrow(encode_around, out))
+    text = F.when(~F.col("doc")["no text"], F.col("text").cast("string").cast(docs.schema[text_col].dataType)).alias(text_col)
+    return made.select(*(text if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "ids"), "ids")
 
 
 def decode_ids(df: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
@@ -221,6 +227,6 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Data
     @F.pandas_udf("string")
     def decode(ids):
         codec = _codec(tokenizer.value)
-        return ids.map(lambda row: None if row is None else codec.text(row.tolist()).decode(errors="replace"))
+        return ids.map(lambda row: None if row is None else codec.text(row).decode(errors="replace"))
 
     return df.withColumn("decoded", decode(F.col(ids_col).cast("array<int>")))

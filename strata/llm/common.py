@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,3 +58,30 @@ def map_texts(df: DataFrame, text_col: str, schema: str, fn: Callable[[list[byte
 
     out = StructType([*rest.schema.fields, *made.fields])
     return df.select(F.col(text_col).cast("binary"), *rest.columns).mapInArrow(run, out)
+
+
+# A key filter holds at most this many bits (64 MB).
+MAX_FILTER_BITS = 1 << 29
+
+
+def key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for tasks: may these 64-bit hashes be among the values of the one column of ``keys``?
+
+    It never misses one. While ``keys`` has up to 32 million values it wrongly
+    admits about one in 16 others or fewer; a longer list fills the bitmap more.
+    """
+    h = F.col(keys.columns[0])
+    pages = min(keys.count() // 2048 + 1, MAX_FILTER_BITS // 32768)
+    bits = pages * 32768
+    place = F.pmod(h, F.lit(bits)) + 1
+    found = keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marked")).collect()
+    bitmap = np.zeros((pages, 4096), np.uint8)
+    for row in found:
+        bitmap[row.page - 1] = np.frombuffer(row.marked, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def may_hold(hashes: np.ndarray) -> np.ndarray:
+        at = hashes % bits
+        return (shared.value[at >> 3] >> (at & 7)) & 1 == 1
+
+    return may_hold

@@ -31,9 +31,9 @@ def test_joined_parts_encode_as_the_whole(own, seed):
         cuts = sorted(pick.sample(range(len(whole) + 1), min(len(whole), pick.randrange(1, 6))))
         pieces = [whole[a:b].encode() for a, b in zip([0, *cuts], [*cuts, len(whole)])]
         got = np.zeros(0, np.int32)
-        for piece in codec.with_starts(pieces):
-            got = codec.join(got, piece)
-        assert (got >> 1).tolist() == own.encode(whole, add_special_tokens=False).ids
+        for piece in pieces:
+            got = codec.join(got, codec.ids(piece))
+        assert got.tolist() == own.encode(whole, add_special_tokens=False).ids
 
 
 def test_chunks_follow_content():
