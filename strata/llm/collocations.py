@@ -15,24 +15,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import saved
 
 MAX_WORDS = 5
+COUNTED = ["lang", "words", "phrase", "times"]
 # A piece of text ends at one of these bytes; a word is a run of other bytes than space and tab.
 PIECE_END = b".,;:!?\n\x0b\x0c\r"
 SPACE = b" \t"
 
 # Text that one step of a task handles at once, and phrases in one summary that a task sends.
 BLOCK_BYTES = 1_000_000
-BLOCK_PHRASES = 8_000_000
+BLOCK_PHRASES = 1_500_000
 # Different phrases that the second reading gathers in a task before it hands them on.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 250_000
 # Phrases dealt to one hash partition, and the codes that tell them apart there. Phrases
 # that share a code are counted together, which can only let more of them survive.
-PARTITION_PHRASES = 8_000_000
+PARTITION_PHRASES = 2_000_000
 CODE_BITS = 26
 # Counters that a summary keeps for each one it needs: more of them let fewer rare phrases survive.
 SPARE_COUNTERS = 16
@@ -246,24 +248,28 @@ def count_phrases(texts: DataFrame, threshold: int) -> DataFrame:
         bit = (places >> np.uint64(CODE_BITS)) * np.uint64(bits) + ((code * np.uint64(bits)) >> np.uint64(CODE_BITS))
         return np.flatnonzero((shared.value[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8)) & 128)
 
-    def tally(held: list[tuple]) -> list[tuple]:
+    def packed(parts: np.ndarray, columns: list[pa.Array]) -> pa.RecordBatch:
+        """Rows sorted by hash partition, as one row with lists for each partition."""
+        edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]]))
+        lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), c) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array(parts[edges[:-1]], pa.int64()), *lists], names=["part", *COUNTED])
+
+    def tally(held: list[tuple]) -> pa.RecordBatch:
         """Phrases of some blocks with their counts, told apart by both hashes and spelt out once each."""
         block, n, first, one, two, times = (np.concatenate(c) for c in list(zip(*held))[1:])
         order = np.argsort(one)
         a, b = one[order], two[order]
         starts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-        blocks = {int(i): words for words, (i, *_) in ((h[0], h[1]) for h in held)}
+        blocks = {int(h[1][0]): h[0] for h in held}
         of = order[starts]
-        return [
-            (blocks[i].lang, size, blocks[i].phrase(at, size), t)
-            for i, size, at, t in zip(block[of].tolist(), n[of].tolist(), first[of].tolist(), np.add.reduceat(times[order], starts).tolist())
-        ]
+        places = list(zip(block[of].tolist(), first[of].tolist(), n[of].tolist()))
+        columns = [pa.array([blocks[i].lang for i, _, _ in places]), pa.array(n[of], pa.int64()), pa.array([blocks[i].phrase(at, size) for i, at, size in places])]
+        return packed(_places(a[starts], partitions) >> np.uint64(CODE_BITS), [*columns, pa.array(np.add.reduceat(times[order], starts), pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["lang", "words", "phrase", "times"]
-        held, size = [], 0
+        held, size, totals = [], 0, {}
         for i, words in enumerate(_blocks(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (words.lang, 0, "", len(words))], names=names)
+            totals[words.lang] = totals.get(words.lang, 0) + len(words)
             for (n, first, one), (_, _, two) in zip(words.hashes(0), words.hashes(1)):
                 hit = in_bitmap(one)
                 if len(hit):
@@ -275,13 +281,21 @@ def count_phrases(texts: DataFrame, threshold: int) -> DataFrame:
                     held.append((words, np.full(len(of), i), np.full(len(of), n), first[of], one[of], two[of], np.diff(starts, append=len(order))))
                     size += len(of)
             if size >= HELD_PHRASES:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*tally(held))], names=names)
+                yield tally(held)
                 held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*tally(held))], names=names)
-
-    counted = texts.mapInArrow(count, "lang string, words long, phrase string, times long")
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).where(f"words = 0 or times >= {threshold}")
+            yield tally(held)
+        if totals:
+            nothing = [pa.array([0] * len(totals), pa.int64()), pa.array([""] * len(totals))]
+            yield packed(np.zeros(len(totals), np.int64), [pa.array(list(totals)), *nothing, pa.array(list(totals.values()), pa.int64())])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        flat = pa.table({c: pa.chunked_array([chunk.flatten() for chunk in rows.column(c).chunks]) for c in COUNTED})
+        summed = flat.group_by(["lang", "words", "phrase"]).aggregate([("times", "sum")]).rename_columns(COUNTED)
+        return summed.filter((pc.field("words") == 0) | (pc.field("times") >= threshold))
+
+    counted = texts.mapInArrow(count, "part long, lang array<string>, words array<long>, phrase array<string>, times array<long>")
+    return counted.groupBy("part").applyInArrow(add_up, "lang string, words long, phrase string, times long")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, absorbed_from: int = 100, top: int = 2000) -> DataFrame:
