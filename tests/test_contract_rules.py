@@ -12,32 +12,32 @@ from strata.session import run_dir
 from strata.sources.tables import TableStore
 from strata.specs import DataContract, contracts_from_json
 
-# A made-up contract for parcel scans: measures arrive as text, the scan number is the key.
+# A made-up contract for library loans: a loan is known by its branch and number, and the
+# newest revision counts, in whatever order the branches export them.
 CONTRACT_JSON = json.dumps({
     "contract_list": [{
-        "contract_id": "parcel-scans",
-        "data_producer": "sorting hall",
+        "contract_id": "loans",
         "parameters": {
-            "source": {"catalog": "bronze", "schema": "depot", "table": "scans"},
-            "destination": {"catalog": "silver", "schema": "depot", "table": "scans"},
-            "pk_columns": "scan_no",
-            "watermark_column": "scanned_at",
-            "ordering_column": "scanned_at",
+            "source": {"catalog": "raw", "schema": "library", "table": "exports"},
+            "destination": {"catalog": "clean", "schema": "library", "table": "loans"},
+            "pk_columns": "branch, loan_no",
+            "ordering_column": "revision",
+            "watermark_column": "exported",
             "column_mapping": [
-                {"source_column": "note", "destination_column": "note", "type": "string", "nullable": True, "cast": False},
-                {"source_column": "scanned_at", "destination_column": "scanned_at", "type": "timestamp", "nullable": False},
-                {"source_column": "belt", "destination_column": "belt", "type": "short", "nullable": True},
-                {"source_column": "measures.kg", "destination_column": "weight", "type": "double", "nullable": True},
-                {"source_column": "measures.litres", "destination_column": "volume", "type": "double", "nullable": True},
-                {"source_column": "scan_no", "destination_column": "scan_no", "type": "bigint", "nullable": False},
+                {"source_column": "branch", "destination_column": "branch", "type": "string", "nullable": False},
+                {"source_column": "loan.number", "destination_column": "loan_no", "type": "int", "nullable": False},
+                {"source_column": "revision", "destination_column": "revision", "type": "int"},
+                {"source_column": "loan.due", "destination_column": "due", "type": "date"},
+                {"source_column": "fee", "destination_column": "fee", "type": "float"},
+                {"source_column": "state", "destination_column": "state", "cast": False},
+                {"source_column": "exported", "destination_column": "exported", "type": "timestamp"},
             ],
-            "quality_procedures": {"strip_str_columns": "note", "lower_case_columns": "note"},
-            "schedule": {"quartz_cron_expression": "0 20 */4 * * ?"},
+            "quality_procedures": {"upper_case_columns": "state"},
         },
     }],
 })
 
-BRONZE_SCHEMA = "belt int, measures struct<kg:string,litres:string>, note string, scan_no bigint, scanned_at timestamp"
+BRONZE_SCHEMA = "branch string, loan struct<number:string,due:string>, revision int, fee string, state string, exported timestamp"
 
 
 def at(hms: str) -> dt.datetime:
@@ -45,8 +45,10 @@ def at(hms: str) -> dt.datetime:
     return dt.datetime(2026, 2, 25, h, m, s, tzinfo=dt.timezone.utc)
 
 
-def rows(*items):
-    return [(3, ("1.0", "2.0"), note, number, None if t is None else at(t)) for number, note, t in items]
+def exports(spark, *items):
+    """Exported rows from ``(branch, loan number, revision, state, time)``."""
+    rows = [(b, (n, "2026-03-01"), r, "0.5", s, None if t is None else at(t)) for b, n, r, s, t in items]
+    return spark.createDataFrame(rows, BRONZE_SCHEMA)
 
 
 @pytest.fixture()
@@ -59,50 +61,50 @@ def store(spark):
     return TableStore(spark, run_dir(spark, "rules"))
 
 
-def silver_pairs(store, contract):
-    return sorted(
-        ((r["scan_no"], r["note"]) for r in store.read(contract.destination_table).collect()),
-        key=lambda p: (p[0] is None, p[0] or 0, p[1]),
-    )
+def states(store, contract):
+    """State of every loan in the silver table, by branch and number."""
+    rows = store.read(contract.destination_table).collect()
+    return sorted((f"{r.branch}{r.loan_no}", r.state) for r in rows)
 
 
 def mark_of(store, contract):
     r = store.read("load_marks").where(F.col("contract_id") == contract.contract_id).collect()[0]
-    return r["watermark_value"]
+    return r["watermark_value"].replace(tzinfo=dt.timezone.utc)
 
 
 def test_contract_document_layout(contract):
-    assert contract.source_table == "bronze.depot.scans"
-    assert contract.destination_table == "silver.depot.scans"
-    assert contract.pk_columns == ("scan_no",)
-    assert [m.cast for m in contract.column_mapping] == [False, True, True, True, True, True]
-    assert contract.required_columns == ["scanned_at", "scan_no"]
+    assert (contract.source_table, contract.destination_table) == ("raw.library.exports", "clean.library.loans")
+    assert contract.pk_columns == ("branch", "loan_no")
+    assert [m.destination_column for m in contract.column_mapping if not m.cast] == ["state"]
+    assert contract.required_columns == ["branch", "loan_no"]
 
 
 def test_three_runs_of_incremental_edge_cases(spark, store, contract):
     src = contract.source_table
     opts = RefreshOptions(lenient_casts=True, now=dt.datetime(2026, 2, 26, 0, 45, 1))
-    store.append(src, spark.createDataFrame(rows(
-        (100, " OK ", "10:00:00"), (100, "Retry", "10:00:05"), (101, "\tA ", "10:00:01"),
-        (None, "NoKey", "10:00:02"), (102, "NoTime", None),
-    ), BRONZE_SCHEMA))
+    store.append(src, exports(
+        spark, ("N", "1", 1, "out", "10:00:00"), ("N", "1", 2, " back ", "10:00:05"), ("N", "2", 1, "\tout", "10:00:01"),
+        ("N", "3", 9, "lost", "10:00:01"), ("N", "3", 4, "out", "10:00:04"), (None, "8", 1, "nobody", "10:00:02"), ("S", "1", 1, "undated", None),
+    ))
     first = refresh_silver(spark, store, contract, options=opts)
     assert first.outcome == "loaded"
-    assert silver_pairs(store, contract) == [(100, "retry"), (101, "\ta"), (102, "notime"), (None, "nokey")]
-    assert mark_of(store, contract).replace(tzinfo=dt.timezone.utc) == at("10:00:05")
-
-    store.append(src, spark.createDataFrame(rows(
-        (101, "Fixed", "10:00:06"), (103, "New", "10:00:07"), (104, "Tie", "10:00:05"),
-        (105, "Late", "09:59:00"), (None, "NoKey2", "10:00:08"),
-    ), BRONZE_SCHEMA))
+    assert states(store, contract) == [("N1", " BACK "), ("N2", "\tOUT"), ("N3", "LOST"), ("None8", "NOBODY"), ("S1", "UNDATED")]
+    assert {r.due for r in store.read(contract.destination_table).collect()} == {dt.date(2026, 3, 1)}
+    assert mark_of(store, contract) == at("10:00:05")
+
+    # above the mark: an older revision, a new loan, a half-known key; at or below it: two loans that stay out
+    store.append(src, exports(
+        spark, ("N", "2", 0, "void", "10:00:06"), ("S", "7", 1, "new", "10:00:07"), (None, "8", 1, "nobody", "10:00:08"),
+        ("S", "8", 1, "tie", "10:00:05"), ("S", "9", 1, "late", "09:59:00"),
+    ))
     opts2 = RefreshOptions(lenient_casts=True, now=dt.datetime(2026, 2, 27, 0, 45, 1))
     refresh_silver(spark, store, contract, options=opts2)
-    assert silver_pairs(store, contract) == [
-        (100, "retry"), (101, "fixed"), (102, "notime"), (103, "new"), (None, "nokey"), (None, "nokey2"),
+    assert states(store, contract) == [
+        ("N1", " BACK "), ("N2", "VOID"), ("N3", "LOST"), ("None8", "NOBODY"), ("None8", "NOBODY"), ("S1", "UNDATED"), ("S7", "NEW"),
     ]
-    assert mark_of(store, contract).replace(tzinfo=dt.timezone.utc) == at("10:00:08")
-    written = {r["scan_no"]: r["write_date"] for r in store.read(contract.destination_table).collect()}
-    assert written[100] == "2026-02-26 00:45:01" and written[101] == "2026-02-27 00:45:01"
+    assert mark_of(store, contract) == at("10:00:08")
+    written = {(r.branch, r.loan_no): r.write_date for r in store.read(contract.destination_table).collect()}
+    assert written["N", 1] == "2026-02-26 00:45:01" and written["N", 2] == "2026-02-27 00:45:01"
 
     version = store.manifest(contract.destination_table).version
     third = refresh_silver(spark, store, contract, options=opts2)
@@ -112,27 +114,16 @@ def test_three_runs_of_incremental_edge_cases(spark, store, contract):
 
 def test_rerun_after_stop_between_write_and_mark(spark, store, contract):
     """A run that committed the table but not the mark: the rerun finishes the mark only."""
-    store.append(contract.source_table, spark.createDataFrame(rows(
-        (1, "a", "10:00:00"), (None, "k", "10:00:01"),
-    ), BRONZE_SCHEMA))
+    store.append(contract.source_table, exports(spark, ("N", "1", 1, "a", "10:00:00"), (None, None, 1, "k", "10:00:01"), ("N", None, 1, "k", "10:00:01")))
     opts = RefreshOptions(lenient_casts=True)
     refresh_silver(spark, store, contract, options=opts)
-    before = sorted(map(tuple, store.read(contract.destination_table).collect()), key=repr)
+    before = states(store, contract)
     # simulate the lost mark write: drop the mark table's row for the contract
     store.overwrite("load_marks", store.read("load_marks").where(F.lit(False)))
     again = refresh_silver(spark, store, contract, options=opts)
     assert again.outcome == "no_new_data"
-    after = sorted(map(tuple, store.read(contract.destination_table).collect()), key=repr)
-    assert after == before
-    assert mark_of(store, contract).replace(tzinfo=dt.timezone.utc) == at("10:00:01")
-
-
-def test_row_with_all_required_null_is_dropped(spark, store, contract):
-    store.append(contract.source_table, spark.createDataFrame(rows(
-        (None, "gone", None), (7, "kept", None),
-    ), BRONZE_SCHEMA))
-    refresh_silver(spark, store, contract, options=RefreshOptions(lenient_casts=True))
-    assert silver_pairs(store, contract) == [(7, "kept")]
+    assert states(store, contract) == before == [("N1", "A"), ("NNone", "K")]
+    assert mark_of(store, contract) == at("10:00:01")
 
 
 def test_no_required_column_means_no_filter(spark):
@@ -165,17 +156,15 @@ def test_composite_key_with_spaces_and_ties(spark):
 
 
 def test_bad_number_text_under_both_cast_modes(spark, store, contract):
-    store.append(contract.source_table, spark.createDataFrame(
-        [(1, ("x", " 1.5 "), "m", 1, at("10:00:00")), (2, ("NaN", "1e1"), "m", 2, at("10:00:01"))],
-        BRONZE_SCHEMA,
-    ))
-    with pytest.raises(ops.CastError, match="weight"):
+    good = exports(spark, ("N", "1", 1, "out", "10:00:00"), ("N", "2", 1, "out", "10:00:01"), ("N", "3", 1, "out", "10:00:02"))
+    fee = F.element_at(F.array(F.lit("x"), F.lit(" 1e1 "), F.lit("NaN")), F.col("loan.number").cast("int"))
+    store.append(contract.source_table, good.withColumn("fee", fee))
+    with pytest.raises(ops.CastError, match="fee"):
         refresh_silver(spark, store, contract, options=RefreshOptions(lenient_casts=False))
-    assert not store.exists(contract.destination_table)
+    assert not store.exists(contract.destination_table) and not store.exists("load_marks")
     refresh_silver(spark, store, contract, options=RefreshOptions(lenient_casts=True))
-    got = {r["scan_no"]: (r["weight"], r["volume"]) for r in store.read(contract.destination_table).collect()}
-    assert got[1] == (None, 1.5)
-    assert got[2][0] != got[2][0] and got[2][1] == 10.0
+    got = {r.loan_no: r.fee for r in store.read(contract.destination_table).collect()}
+    assert got[1] is None and got[2] == 10.0 and got[3] != got[3]
 
 
 def test_unicode_case_and_space_rules(spark):
