@@ -33,6 +33,11 @@ LENIENT = RefreshOptions(lenient_casts=True)
 BY_DAY = RefreshOptions(lenient_casts=True, partition_by_day_of="timestamp", hide_partition_column=True)
 
 
+# Other silver tables are laid out by a hash of their key, so later loads rewrite
+# only the parts that their keys fall in.
+BY_KEY = RefreshOptions(lenient_casts=True, key_buckets=16)
+
+
 def typed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze positions projected and leniently cast to contract 1's columns."""
     configure(spark)
@@ -56,7 +61,7 @@ def dedupe_bronze_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_per_key(bronze, ["craft", "timestamp"], order)
 
 
-def _refresh_positions(spark, tables_dir, options=LENIENT, *, with_silver=True, with_marks=True):
+def _refresh_positions(spark, tables_dir, options=BY_KEY, *, with_silver=True, with_marks=True):
     store = inputs.silver_store(spark, tables_dir, with_silver=with_silver, with_marks=with_marks)
     c = inputs.contract(spark, tables_dir, POSITIONS_CONTRACT)
     result = refresh_silver(spark, store, c, options=options)
@@ -190,7 +195,7 @@ def refresh_silver_crafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract 5: the current version of each craft from the registry change feed."""
     store = inputs.silver_store(spark, tables_dir, with_silver=False, with_marks=False)
     c = inputs.contract(spark, tables_dir, CRAFTS_CONTRACT)
-    refresh_silver(spark, store, c, options=LENIENT)
+    refresh_silver(spark, store, c, options=BY_KEY)
     return store.read(c.destination_table)
 
 
@@ -200,7 +205,7 @@ def refresh_silver_topic_positions(spark: SparkSession, tables_dir: str) -> Data
     store.attach("load_marks", inputs.table_path(tables_dir, "load_marks"))
     load_topic(spark, tables_dir, store, "kafka_json")
     c = inputs.contract(spark, tables_dir, TOPIC_CONTRACT)
-    refresh_silver(spark, store, c, options=LENIENT)
+    refresh_silver(spark, store, c, options=BY_KEY)
     return store.read(c.destination_table)
 
 
@@ -209,5 +214,5 @@ def refresh_silver_avro_positions(spark: SparkSession, tables_dir: str) -> DataF
     store = inputs.fresh_store(spark, "silver")
     load_topic(spark, tables_dir, store, "kafka_avro")
     c = inputs.contract(spark, tables_dir, AVRO_CONTRACT)
-    refresh_silver(spark, store, c, options=LENIENT)
+    refresh_silver(spark, store, c, options=BY_KEY)
     return store.read(c.destination_table)

@@ -36,7 +36,7 @@ def stream_dedupe_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = inputs.fresh_store(spark, "streams")
     messages = topic_stream(spark, JSON_TOPIC, _locations(tables_dir), "earliest")
     ts.dedupe_messages(spark, messages, store, "topic_first_copies", _run(spark))
-    return store.read("topic_first_copies")
+    return ts.first_copies(store, "topic_first_copies")
 
 
 def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = topic_stream(spark, JSON_TOPIC, loc, "earliest").unionByName(
         topic_stream(spark, AVRO_TOPIC, loc, "earliest")
     )
-    ts.window_counts(spark, both, store, "window_counts", _run(spark), lateness="1 hour")
+    ts.window_counts(spark, both, store, "window_counts", _run(spark))
     return store.read("window_counts")
 
 

@@ -6,18 +6,16 @@ One run:
    exists and is the one the mark was recorded for;
 2. scan source rows whose watermark column is strictly above the mark (all
    rows on a first run), as a literal filter that reaches the Parquet scan;
-3. in one pass, count the scanned rows, take their greatest watermark value
-   and, for strict casting, count values that would not convert; end with
-   ``no_new_data`` when nothing was scanned;
-4. bound the scan by that greatest value, so rows that land during the run
-   wait for the next one, then map and cast the columns, keep the latest row
-   per key, drop rows whose required columns are all null, apply the quality
-   procedures (resolving keys again when a key column changed) and stamp
-   ``write_date``;
-5. write the batch once to the shared folder, then commit the next version
-   of the destination: the batch itself when the table is new, otherwise an
-   upsert by key (optionally only for newer rows, optionally rewriting only
-   the day partitions the batch touches);
+3. map and cast the columns, keep the latest row per key, drop rows whose
+   required columns are all null, apply the quality procedures (resolving keys
+   again when a key column changed) and stamp ``write_date``;
+4. write the result once: a new table's files where they stay, an existing
+   table's batch to the shared folder. The same pass counts the scanned rows,
+   takes their greatest watermark value and, for strict casting, counts values
+   that would not convert. With nothing scanned the run ends with
+   ``no_new_data``, with a bad value it fails, and in both cases nothing is committed;
+5. commit the new table, or upsert the batch by key (optionally only for newer
+   rows), rewriting only the day partitions or key buckets the batch touches;
 6. advance the mark to the greatest scanned value, never backwards.
 
 The destination's manifest records how far it has loaded. If a run stopped
@@ -30,11 +28,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.timefns import utc_day_of_seconds
 from strata.operators import contract_ops as ops
+from strata.operators.keyed_tables import BUCKET, BUCKETS, touched_part, with_key_bucket
 from strata.operators.marks import advance_mark, mark_literal, read_mark
 from strata.operators.upsert import changed_rows, matched_rows, upsert_by_key, upsert_if_newer
 from strata.session import write_date_text
@@ -71,6 +70,8 @@ class RefreshOptions:
     use_mark: bool = True
     hide_partition_column: bool = False
     keep_changes: bool = False
+    # Lay the table out by a hash of its key in this many parts, unless it is partitioned by day.
+    key_buckets: int | None = None
 
 
 # Manifest property naming the column a day-partitioned table derives its day from.
@@ -145,58 +146,93 @@ def refresh_silver(
     filtered = previous is not None and options.use_mark
     scan = source.where(wm > mark_literal(previous)) if filtered else source
 
-    # 3. one pass: rows, greatest watermark, strict cast failures
+    # 3. silver rows, with the scan observed by whatever writes them
     flags = {} if options.lenient_casts else ops.cast_failure_flags(scan, contract)
-    aggs = [F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max(wm)).alias("hi")]
-    aggs += [F.count_if(flag).alias(f"fail_{i}") for i, flag in enumerate(flags.values())]
-    summary = scan.agg(*aggs).collect()[0]
-    scanned, hi = summary["rows"], summary["hi"]
-    if scanned == 0:
-        return RefreshResult(contract.contract_id, destination, NO_NEW_DATA, previous, previous)
-    for i, name in enumerate(flags):
-        if summary[f"fail_{i}"]:
-            raise ops.CastError(
-                f"contract {contract.contract_id}: {summary[f'fail_{i}']} value(s) of column "
-                f"{name!r} do not convert to its contract type"
-            )
-
-    # 4. bounded scan to silver rows
-    if hi is not None and options.use_mark:
-        scan = scan.where(wm.isNull() | (wm <= mark_literal(hi)))
-    typed = ops.map_columns(scan, contract)
-    stats = {"scanned": scanned}
-    if options.collect_stats:
-        order = ops.tie_break_columns(typed, contract)
-        deduped = ops.latest_per_key(typed, contract.pk_columns, order)
-        stats["after_dedup"] = deduped.count()
-        stats["after_drop"] = ops.drop_null_rows(deduped, contract.required_columns).count()
-    batch = ops.prepare_batch(typed, contract)
+    seen = Observation()
+    metrics = [F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max(wm)).alias("hi")]
+    metrics += [F.count_if(flag).alias(f"fail_{i}") for i, flag in enumerate(flags.values())]
+    batch = ops.prepare_batch(ops.map_columns(scan.observe(seen, *metrics), contract), contract)
     batch = ops.stamp_write_date(batch, write_date_text(options.now))
-    day_of = options.partition_by_day_of
-    if target is not None and target.partition_by:
-        day_of = target.props.get(_PARTITION_SOURCE, day_of)
-    if day_of:
-        if day_of not in contract.pk_columns:
-            raise ValueError(
-                f"contract {contract.contract_id}: {day_of!r} is not a key column, so a key could lie in two days"
-            )
-        batch = batch.withColumn(options.partition_column, utc_day_of_seconds(F.col(day_of)))
-
-    # 5. materialise once, then commit the next table version
-    props = {_loaded_through_key(contract.contract_id): hi} if hi is not None else {}
-    props.update(extra_props or {})
-    with staged(batch, f"batch-{contract.contract_id}") as batch:
-        _commit_batch(store, contract, destination, target, batch, day_of, props, options, stats)
+    layout = _layout(contract, target, options)
+    if _PARTITION_SOURCE in layout:
+        batch = batch.withColumn(options.partition_column, utc_day_of_seconds(F.col(layout[_PARTITION_SOURCE])))
+    elif BUCKETS in layout:
+        batch = with_key_bucket(batch, contract.pk_columns, layout[BUCKETS])
+
+    def check() -> dict:
+        """What the written batch was made of, as table properties; raises if it must not be committed."""
+        found = seen.get
+        if not found["rows"]:
+            raise _NothingNew
+        for i, name in enumerate(flags):
+            if found[f"fail_{i}"]:
+                raise ops.CastError(
+                    f"contract {contract.contract_id}: {found[f'fail_{i}']} value(s) of column {name!r} do not convert to its contract type"
+                )
+        loaded = {} if found["hi"] is None else {_loaded_through_key(contract.contract_id): found["hi"]}
+        return {**loaded, **layout, **(extra_props or {})}
+
+    # 4. and 5. write once, check, commit the next table version
+    stats: dict = {}
+    partition_by = [options.partition_column] if _PARTITION_SOURCE in layout else [BUCKET] if BUCKETS in layout else None
+    hide = options.hide_partition_column or BUCKETS in layout
+    try:
+        if target is None and not options.collect_stats and not options.keep_changes:
+            store.overwrite(destination, batch, partition_by, check, hide)
+        else:
+            with staged(batch, f"batch-{contract.contract_id}") as batch:
+                props = check()
+                if options.collect_stats:
+                    stats = _stage_counts(scan, contract, batch)
+                _commit_batch(store, contract, destination, target, batch, partition_by, hide, props, options, stats)
+    except _NothingNew:
+        return RefreshResult(contract.contract_id, destination, NO_NEW_DATA, previous, previous)
 
     # 6. advance the mark after the table commit
+    found = seen.get
     new_mark = advance_mark(
         spark, store, options.marks_table, contract.contract_id, destination,
-        contract.watermark_column, hi, previous,
+        contract.watermark_column, found["hi"], previous,
     )
-    return RefreshResult(contract.contract_id, destination, LOADED, previous, new_mark, scanned, stats)
+    return RefreshResult(contract.contract_id, destination, LOADED, previous, new_mark, found["rows"], stats)
+
 
+class _NothingNew(Exception):
+    """The scan had no rows."""
 
-def _commit_batch(store, contract, destination, target, batch, day_of, props, options, stats) -> None:
+
+def _layout(contract: DataContract, target, options: RefreshOptions) -> dict:
+    """How the destination is partitioned, as table properties: by day, by key bucket, or not.
+
+    A partitioned table keeps its layout. One without partitions is rewritten
+    whole by this load in any case, so it takes on key buckets if they are asked for.
+    """
+    day_of, buckets = options.partition_by_day_of, options.key_buckets
+    if target is not None and target.partition_by:
+        day_of, buckets = target.props.get(_PARTITION_SOURCE, day_of), target.props.get(BUCKETS)
+        if buckets:
+            day_of = None
+    elif target is not None:
+        day_of = None
+    if day_of is None:
+        return {BUCKETS: buckets} if buckets else {}
+    if day_of not in contract.pk_columns:
+        raise ValueError(f"contract {contract.contract_id}: {day_of!r} is not a key column, so a key could lie in two days")
+    return {_PARTITION_SOURCE: day_of}
+
+
+def _stage_counts(scan: DataFrame, contract: DataContract, batch: DataFrame) -> dict:
+    typed = ops.map_columns(scan, contract)
+    deduped = ops.latest_per_key(typed, contract.pk_columns, ops.tie_break_columns(typed, contract))
+    return {
+        "scanned": scan.count(),
+        "after_dedup": deduped.count(),
+        "after_drop": ops.drop_null_rows(deduped, contract.required_columns).count(),
+        "batch_rows": batch.count(),
+    }
+
+
+def _commit_batch(store, contract, destination, target, batch, partition_by, hide, props, options, stats) -> None:
     """Write the staged batch as the new table, or upsert it into the current one."""
     keys = list(contract.pk_columns)
     values = [m.destination_column for m in contract.column_mapping if m.destination_column not in keys]
@@ -206,41 +242,29 @@ def _commit_batch(store, contract, destination, target, batch, day_of, props, op
         if options.keep_changes:
             store.overwrite(changes_table(destination), changed_rows(current, batch, keys, values, ordering_column))
 
-    if options.collect_stats:
-        stats["batch_rows"] = batch.count()
     if target is None:
-        store.create_schema(destination)
         keep_changes(batch.limit(0))
-        part = [options.partition_column] if day_of else None
-        if day_of:
-            props[_PARTITION_SOURCE] = day_of
-        store.overwrite(
-            destination, batch, partition_by=part, props=props,
-            hide_partition_columns=options.hide_partition_column,
-        )
+        store.overwrite(destination, batch, partition_by, props, hide)
         stats["updated"] = 0
+        return
+    if target.partition_by:
+        current = touched_part(store, destination, target, batch)
     else:
-        current = store.read(destination, target, include_hidden=True)
-        if target.partition_by:
-            pcol = target.partition_by[0]
-            days = [r[0] for r in batch.select(pcol).distinct().collect()]
-            present = [d for d in days if d is not None]
-            touched = F.col(pcol).isin(present) if present else F.lit(False)
-            if any(d is None for d in days):
-                touched = touched | F.col(pcol).isNull()
-            current = current.where(touched)
-        if options.collect_stats:
-            stats["updated"] = matched_rows(current, batch, keys).count()
-        keep_changes(current, contract.ordering_column if options.only_if_newer else None)
-        if options.only_if_newer:
-            merged = upsert_if_newer(current, batch, keys, contract.ordering_column)
-        else:
-            merged = upsert_by_key(current, batch, keys)
-        merged = merged.select(*[F.col(c) for c in current.columns])
-        if target.partition_by:
-            store.replace_partitions(destination, merged, props=props)
-        else:
-            store.overwrite(destination, merged, props=props)
+        current = store.read(destination, target)
+        if partition_by:
+            current = with_key_bucket(current, keys, props[BUCKETS])
+    if options.collect_stats:
+        stats["updated"] = matched_rows(current, batch, keys).count()
+    keep_changes(current, contract.ordering_column if options.only_if_newer else None)
+    if options.only_if_newer:
+        merged = upsert_if_newer(current, batch, keys, contract.ordering_column)
+    else:
+        merged = upsert_by_key(current, batch, keys)
+    merged = merged.select(*[F.col(c) for c in current.columns])
+    if target.partition_by:
+        store.replace_partitions(destination, merged, props=props)
+    else:
+        store.overwrite(destination, merged, partition_by, props, hide)
 
 
 def run_report(result: RefreshResult) -> dict:

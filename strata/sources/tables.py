@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from strata.sources import fs
 
 _MANIFESTS = "_manifests"
-_VERSION_COL = "v"
+_VERSION_COL = "strata_version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -235,11 +236,14 @@ class TableStore:
         name: str,
         df: DataFrame,
         partition_by: list[str] | None = None,
-        props: dict | None = None,
+        props: dict | Callable[[], dict] | None = None,
         hide_partition_columns: bool = False,
     ) -> Manifest:
         """Commit ``df`` as the whole next version of the table.
 
+        ``props`` may be a function: it is called when the data is written and
+        not yet committed, and by raising it keeps the table as it was.
+
         With ``hide_partition_columns`` the partition columns are kept out of
         reads: they only decide the layout (for example a day derived from a
         timestamp column), so readers see the table's own columns.
@@ -255,6 +259,13 @@ class TableStore:
             path = f"{self.resolve(name)}/data-{tag}"
             df.write.parquet(path)
             dirs = {"": path}
+        if callable(props):
+            try:
+                props = props()
+            except BaseException:
+                for path in dirs.values():
+                    fs.delete_tree(self.spark, path)
+                raise
         merged_props = dict(current.props) if current else {}
         merged_props.update(props or {})
         return self._commit(

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from strata.functions.payloads import TOPIC_SCHEMA, flatten_json_topic
 from strata.functions.text import clean_craft, utf8_text
 from strata.operators.contract_ops import latest_per_key
-from strata.operators.upsert import upsert_by_key, upsert_if_newer
+from strata.operators.keyed_tables import BUCKET, BUCKETS, merge_into, with_key_bucket
+from strata.operators.upsert import upsert_if_newer
 from strata.plans.silver import RefreshOptions, refresh_silver
+from strata.sources.staging import staged
 from strata.sources.tables import TableStore
 from strata.specs import DataContract
 
@@ -50,6 +52,22 @@ def _start(df: DataFrame, fn, run: StreamRun, output_mode: str = "append"):
 
 
 # -- first copy of each message ------------------------------------------------
+MESSAGE_ID = ["topic", "partition", "offset"]
+
+
+def _replaced(table: str) -> str:
+    """Table of the kept messages that an earlier copy has taken the place of."""
+    return f"{table}_replaced"
+
+
+def first_copies(store: TableStore, table: str) -> DataFrame:
+    """The messages that ``dedupe_messages`` keeps: the first copy of each key and value seen so far."""
+    kept = store.read(table)
+    if store.exists(_replaced(table)):
+        kept = kept.join(store.read(_replaced(table)), MESSAGE_ID, "left_anti")
+    return kept.select(*TOPIC_SCHEMA.fieldNames())
+
+
 def dedupe_messages(
     spark: SparkSession,
     messages: DataFrame,
@@ -61,12 +79,12 @@ def dedupe_messages(
     """Keep the first copy (least timestamp, partition, offset) of each key and value.
 
     Copies are equal in key and value byte for byte (null equal to null) and
-    arrive within ``redelivery_window_seconds`` of their first copy. Each
-    micro-batch keeps its first copy per (key, value) with a native top-1,
-    then drops those whose first copy is already in the table: only kept
-    messages newer than the batch's oldest message minus the window can
-    match, so that side is a time-filtered scan, not the whole history. The
-    kept rows and the batch id are committed together.
+    have timestamps within ``redelivery_window_seconds`` of each other; they may arrive in any
+    order. Each micro-batch keeps its own first copies with a native top-1 and
+    compares them with the kept messages of the same time, give or take the
+    window. A copy that is earlier than the kept one is appended too, and the
+    kept one's id goes to a small table of replaced messages, so neither table
+    is ever rewritten. ``first_copies`` reads the result.
     """
     marker = f"stream_batch.{table}"
     window_micros = redelivery_window_seconds * 1_000_000
@@ -75,24 +93,25 @@ def dedupe_messages(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not _batch_once(store, table, marker, batch_id):
             return
-        batch = batch.persist()
-        try:
-            low = batch.agg(F.unix_micros(F.min("timestamp")).alias("lo")).collect()[0]["lo"]
-            if low is None:
+        with staged(first_per_group(batch, ["key", "value"], order), "first-copies") as firsts:
+            span = firsts.agg(F.unix_micros(F.min("timestamp")).alias("lo"), F.unix_micros(F.max("timestamp")).alias("hi")).first()
+            if span["lo"] is None:
                 return
-            firsts = first_per_group(batch, ["key", "value"], order)
             if store.exists(table):
-                recent = store.read(table).where(
-                    F.col("timestamp") >= F.timestamp_micros(F.lit(low - window_micros))
-                )
-                firsts = firsts.join(
-                    recent.select("key", "value"),
-                    on=[firsts["key"].eqNullSafe(recent["key"]), firsts["value"].eqNullSafe(recent["value"])],
-                    how="left_anti",
+                near = F.col("timestamp").between(
+                    F.timestamp_micros(F.lit(span["lo"] - window_micros)), F.timestamp_micros(F.lit(span["hi"] + window_micros))
                 )
-            store.append(table, firsts.select(*TOPIC_SCHEMA.fieldNames()), props={marker: batch_id})
-        finally:
-            batch.unpersist()
+                kept = first_copies(store, table).where(near).select(F.col("key").alias("k"), F.col("value").alias("v"), F.struct(*order, "topic").alias("kept"))
+                found = firsts.join(kept, F.col("key").eqNullSafe(F.col("k")) & F.col("value").eqNullSafe(F.col("v")), "left")
+                earlier = F.struct(*order, "topic") < F.col("kept")
+                with staged(found.where(F.col("kept").isNull() | earlier), "new-copies") as found:
+                    # ids first: a run that stops in between appends the same messages when it is repeated
+                    if _batch_once(store, _replaced(table), marker, batch_id):
+                        replaced = found.where("kept is not null").select(*(F.col("kept")[c].alias(c) for c in MESSAGE_ID))
+                        store.append(_replaced(table), replaced, props={marker: batch_id})
+                    store.append(table, found.select(*TOPIC_SCHEMA.fieldNames()), props={marker: batch_id})
+            else:
+                store.append(table, firsts.select(*TOPIC_SCHEMA.fieldNames()), props={marker: batch_id})
 
     return _start(messages, write, run)
 
@@ -132,18 +151,31 @@ def latest_positions(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not _batch_once(store, table, marker, batch_id):
             return
-        best = latest_per_key(batch, ["craft"], order).withColumn("__rank", F.struct(*order))
-        if store.exists(table):
-            current = store.read(table).withColumn("__rank", F.struct(*order))
-            merged = upsert_if_newer(current, best, ["craft"], "__rank")
-        else:
-            merged = best
-        store.overwrite(table, merged.drop("__rank"), props={marker: batch_id})
+
+        def newer(current: DataFrame, best: DataFrame) -> DataFrame:
+            ranked = (df.withColumn("__rank", F.struct(*order)) for df in (current, best))
+            return upsert_if_newer(*ranked, ["craft"], "__rank")
+
+        merge_into(store, table, latest_per_key(batch, ["craft"], order), ["craft"], newer, {marker: batch_id})
 
     return _start(shaped, write, run)
 
 
 # -- windowed counts ------------------------------------------------------------
+def _open_windows(table: str) -> str:
+    """Table of the windows that can still change."""
+    return f"{table}_open"
+
+
+def _added(*counts: DataFrame) -> DataFrame:
+    """Window counts added up; null crafts are a group of their own."""
+    both = counts[0]
+    for more in counts[1:]:
+        both = both.unionByName(more)
+    keys = [c for c in both.columns if c != "messages"]
+    return both.groupBy(*keys).agg(F.sum("messages").alias("messages"))
+
+
 def window_counts(
     spark: SparkSession,
     messages: DataFrame,
@@ -151,48 +183,51 @@ def window_counts(
     table: str,
     run: StreamRun,
     window: str = "10 minutes",
-    lateness: str = "1 hour",
+    lateness_seconds: int = 3600,
     time_column: str = "timestamp",
     craft_column=None,
 ):
-    """Messages per (topic, craft, tumbling window) of ``time_column``.
+    """Messages per (topic, craft, tumbling window) of ``time_column``; every message counts.
 
-    The watermark trails the greatest time seen by ``lateness``; messages
-    older than it are dropped and windows behind it are final. Each batch
-    upserts the windows it changed, so the table always holds the counts so
-    far and every window once it can no longer change.
+    A window is written to the table once, when the greatest time seen has
+    passed its end by ``lateness_seconds``. Until then its count is kept with those of the
+    other open windows, which are few whatever the table's size. A message
+    that comes later still is added to its window's row in the table. When the
+    stream ends because it has caught up, the open windows are written as well.
     """
     craft = craft_column if craft_column is not None else utf8_text(F.col("key"))
-    counts = (
-        messages.withColumn("__craft", craft)
-        .withWatermark(time_column, lateness)
-        .groupBy("topic", F.col("__craft").alias("craft"), F.window(time_column, window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select(
-            "topic", "craft",
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "messages",
-        )
-    )
-    marker = f"stream_batch.{table}"
-    keys = ["topic", "craft", "window_start"]
+    shaped = messages.select("topic", craft.alias("craft"), F.col(time_column).alias("at"))
+    marker, latest = f"stream_batch.{table}", f"latest.{table}"
+    keys = ["topic", "craft", "window_start", "window_end"]
+
+    def settle(counted: DataFrame, batch_id: int, micros: int | None) -> None:
+        """Write the windows that end by ``micros`` (all if null) and keep the others open."""
+        done = F.lit(True) if micros is None else F.unix_micros("window_end") <= micros
+        if _batch_once(store, table, marker, batch_id):
+            merge_into(store, table, counted.where(done), keys, lambda old, new: with_key_bucket(_added(old.drop(BUCKET), new.drop(BUCKET)), keys, store.manifest(table).props[BUCKETS]), {marker: batch_id})
+        store.overwrite(_open_windows(table), counted.where(~done), props={marker: batch_id})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not _batch_once(store, table, marker, batch_id):
+        state = store.manifest(_open_windows(table))
+        if state is not None and batch_id <= state.props.get(marker, -1):
             return
-        if store.exists(table):
-            current = store.read(table)
-            # null crafts are a group of their own: match them with a placeholder key
-            key_cols = {"__k": F.coalesce(F.col("craft"), F.lit("\u0000null"))}
-            merged = upsert_by_key(
-                current.withColumns(key_cols), batch.withColumns(key_cols), ["topic", "__k", "window_start"]
-            ).drop("__k")
-        else:
-            merged = batch
-        store.overwrite(table, merged.select("topic", "craft", "window_start", "window_end", "messages"),
-                        props={marker: batch_id})
-
-    return _start(counts, write, run, output_mode="update")
+        w = F.window("at", window)
+        fresh = batch.where("at is not null").groupBy("topic", "craft", w.alias("w")).agg(F.count("*").alias("messages"))
+        fresh = fresh.select("topic", "craft", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages")
+        with staged(fresh if state is None else _added(store.read(_open_windows(table), state), fresh), "windows") as counted:
+            seen = [state.props.get(latest)] if state is not None else []
+            seen.append(batch.agg(F.unix_micros(F.max("at"))).first()[0])
+            newest = max((t for t in seen if t is not None), default=None)
+            settle(counted, batch_id, -(1 << 62) if newest is None else newest - lateness_seconds * 1_000_000)
+            store.set_props(_open_windows(table), {latest: newest})
+
+    query = _start(shaped, write, run)
+    if query is None and store.exists(_open_windows(table)):
+        state = store.manifest(_open_windows(table))
+        # a half step after the last batch, so that the next one still follows
+        with staged(store.read(_open_windows(table), state), "windows") as counted:
+            settle(counted, state.props[marker] + 0.5, None)
+    return query
 
 
 # -- contract loads per micro-batch --------------------------------------------
@@ -264,10 +299,6 @@ def late_drop_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         if not _batch_once(store, table, marker, batch_id):
             return
-        if store.exists(table):
-            merged = upsert_by_key(store.read(table), batch, ["craft", "window_start"])
-        else:
-            merged = batch
-        store.overwrite(table, merged, props={marker: batch_id})
+        merge_into(store, table, batch, ["craft", "window_start"], props={marker: batch_id})
 
     return _start(counts, write, run, output_mode="update")
