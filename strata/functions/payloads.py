@@ -26,6 +26,18 @@ class PayloadCollision(ValueError):
     """A payload field is named like an envelope column."""
 
 
+def json_object(text: Column) -> Column:
+    """The text as a variant if it is one JSON object and nothing else, else null.
+
+    Spark's parser stops after the first value, so the text is parsed as the
+    only item of a list, where anything that follows it shows.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(items, "$[0]", "variant")
+    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def envelope(df: DataFrame) -> list[Column]:
     return [
         F.col("timestamp").alias("kafka_timestamp"),
@@ -92,8 +104,8 @@ def json_fit_outcome(value: Column, schema: T.StructType) -> Column:
     """
     text = value.cast("string")
     valid_utf8 = F.is_valid_utf8(text)
-    parsed = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    parsed = json_object(text)
+    is_object = parsed.isNotNull()
     mismatches = []
 
     def walk(prefix: str, st: T.StructType):

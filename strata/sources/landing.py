@@ -73,13 +73,7 @@ def reader_options(fmt: str, spec) -> dict:
     return {}
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
-    reader = spark.read.options(**reader_options("json", None), recursiveFileLookup="true")
-    schema = reader.json(path).schema
-    return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
-
-
-def infer_json_lines(lines: DataFrame, column: str) -> T.StructType:
+def infer_json_lines(lines: DataFrame, column: str, **options: str) -> T.StructType:
     """Infer the schema of JSON text lines already in a DataFrame, on the JVM.
 
     Uses the same inference as reading JSON files (fields sorted by name,
@@ -92,61 +86,28 @@ def infer_json_lines(lines: DataFrame, column: str) -> T.StructType:
     # Dataset.as(Encoder) turns the one text column into a Dataset[String]
     text = getattr(lines.select(F.col(column).cast("string"))._jdf, "as")(encoder)
     reader = spark._jsparkSession.read()
-    for k, v in reader_options("json", None).items():
+    for k, v in {**reader_options("json", None), **options}.items():
         reader = reader.option(k, v)
     schema = T.StructType.fromJson(json.loads(reader.json(text).schema().json()))
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
 
-def json_line_stream(spark: SparkSession, path: str, locations: Locations) -> DataFrame:
+def json_line_stream(spark: SparkSession, path: str, locations: Locations, max_bytes: int) -> DataFrame:
     """Landing JSON files as a stream of text lines with the file each came from."""
     return (
         spark.readStream.format("text")
-        .options(**STREAM_OPTIONS)
+        .options(**STREAM_OPTIONS, maxBytesPerTrigger=str(max_bytes))
         .load(path)
         .select(F.col("value").alias("line"), source_file_column(locations).alias("source_file"))
     )
 
 
-def infer_file_schema(
-    spark: SparkSession, fmt: str, path: str, spec=None
-) -> T.StructType:
-    """Infer the schema of the files under ``path``."""
-    if fmt == "json":
-        return infer_json_schema(spark, path)
-    if fmt == "csv":
-        return infer_csv_schema(spark, path, spec.effective_separator)
-    reader = spark.read.options(**reader_options(fmt, spec), recursiveFileLookup="true")
-    if fmt == "parquet":
-        reader = reader.option("mergeSchema", "true")
-    return reader.format(fmt).load(path).schema
-
-
 # -- delimited files ---------------------------------------------------------
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 
-def delimited_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the delimited files under ``path`` with their file and line number, from the header on.
-
-    Each file is read whole by one task, so line numbers are exact; landing
-    files are small exports, and Spark spreads files over tasks.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value"),
-    )
-    lines = files.select(
-        "file_path", "modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"^\s*\n|\n$", ""), "\n", -1)).alias("line_no", "line"),
-    )
-    return lines
-
-
 def infer_delimited_columns(lines: DataFrame) -> DataFrame:
     """Per folder, column names in first-seen order with their inferred types.
 
@@ -227,26 +188,27 @@ def columns_to_schema(rows) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPE_BY_NAME[t], True) for c, (_, t) in ordered])
 
 
-def csv_line_stream(spark: SparkSession, path: str, locations: Locations) -> DataFrame:
+def csv_line_stream(spark: SparkSession, path: str, locations: Locations, max_bytes: int) -> DataFrame:
     """Landing CSV files as a stream of text lines with the file and the place in it each came from."""
-    lines = spark.readStream.format("text").options(**STREAM_OPTIONS).load(path)
+    lines = spark.readStream.format("text").options(**STREAM_OPTIONS, maxBytesPerTrigger=str(max_bytes)).load(path)
     return lines.select(
         F.col("value").alias("line"), source_file_column(locations).alias("source_file"),
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
     )
 
 
-def parse_csv_lines(lines: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
-    """Rows of a batch of ``csv_line_stream``, each field placed by its own file's header.
+def csv_cells(lines: DataFrame, sep: str) -> tuple[DataFrame, DataFrame]:
+    """The headers and the data rows of a batch of ``csv_line_stream``, split into fields.
 
-    Columns of ``schema`` that a file lacks are null in its rows, as are values
-    that do not fit the column's type. Blank lines are skipped. Of a name that a header
-    repeats, the first column counts.
+    A file may be cut into any number of pieces: headers have ``of_file,
+    modified_at, names``, rows have ``source_file, names, cells`` with the names
+    of their own file's header. Blank lines are skipped.
     """
     # a file's first block is read in order by one task, so its least row number is the header
     numbered = lines.withColumn("row", F.monotonically_increasing_id()).where(~F.col("line").rlike(r"^\s*$"))
-    top = numbered.where("block_start = 0").groupBy("file_path").agg(F.min(F.struct("row", "line")).alias("top"))
-    top = top.select(F.col("file_path").alias("of_file"), F.col("top.row").alias("top_row"), F.col("top.line").alias("header"))
+    top = numbered.where("block_start = 0").groupBy("file_path").agg(F.min(F.struct("row", "line", "modified_at")).alias("top"))
+    top = top.select(F.col("file_path").alias("of_file"), F.col("top.row").alias("top_row"), F.col("top.line").alias("header"), "top.modified_at")
     width = top.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(sep), F.lit(""))))).first()[0]
     fields = ", ".join(f"c{i} string" for i in range((width or 0) // len(sep) + 1))
 
@@ -255,8 +217,18 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, sep: str) -> DataFra
         return F.array(*(parsed[name.split()[0]] for name in fields.split(", ")))
 
     top = top.withColumn("names", split(F.col("header"))).drop("header")
-    rows = numbered.join(top, F.col("file_path") == F.col("of_file")).where("row != top_row")
-    rows = rows.select("source_file", "names", split(F.col("line")).alias("cells"))
+    rows = numbered.drop("modified_at").join(top, F.col("file_path") == F.col("of_file")).where("row != top_row")
+    return top.select("of_file", "modified_at", "names"), rows.select("source_file", "names", split(F.col("line")).alias("cells"))
+
+
+def parse_csv_lines(lines: DataFrame, schema: T.StructType, sep: str) -> DataFrame:
+    """Rows of a batch of ``csv_line_stream``, each field placed by its own file's header.
+
+    Columns of ``schema`` that a file lacks are null in its rows, as are values
+    that do not fit the column's type. Of a name that a header repeats, the
+    first column counts.
+    """
+    _, rows = csv_cells(lines, sep)
 
     def cell(field: T.StructField) -> Column:
         place = F.array_position("names", F.lit(field.name)).cast("int")
@@ -265,24 +237,15 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, sep: str) -> DataFra
     return rows.select(*(cell(f) for f in schema.fields if f.name != "source_file"), "source_file")
 
 
-def infer_csv_schema(spark: SparkSession, path: str, sep: str) -> T.StructType:
-    lines = delimited_lines(spark, path).withColumn("folder", F.lit(path)).withColumn("sep", F.lit(sep))
-    rows = infer_delimited_columns(lines).select("column", "ordinal", "data_type").collect()
-    return columns_to_schema([(r["column"], r["ordinal"], r["data_type"]) for r in rows])
-
-
 # -- streams -----------------------------------------------------------------
 def landing_stream(
-    spark: SparkSession, fmt: str, path: str, schema: T.StructType, spec, locations: Locations
+    spark: SparkSession, fmt: str, path: str, schema: T.StructType, spec, locations: Locations, max_bytes: int
 ) -> DataFrame:
     """A streaming DataFrame of the landing folder with a fixed schema plus ``source_file``."""
-    read_schema = schema
-    if fmt == "json":
-        read_schema = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     reader = (
         spark.readStream.format(fmt)
-        .schema(read_schema)
-        .options(**reader_options(fmt, spec), **STREAM_OPTIONS)
+        .schema(schema)
+        .options(**reader_options(fmt, spec), **STREAM_OPTIONS, maxBytesPerTrigger=str(max_bytes))
     )
     df = reader.load(path)
     if "source_file" in schema.fieldNames():
