@@ -63,35 +63,54 @@ def source_file_column(locations: Locations) -> Column:
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+def row_tag(spec) -> str:
+    """The element that holds one record of an XML spec's files."""
+    return (spec.options or {}).get("row_tag", "record")
+
+
 def reader_options(fmt: str, spec) -> dict:
     if fmt == "json":
         return {"inferTimestamp": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     if fmt == "csv":
         return {"header": "true", "sep": spec.effective_separator, "mode": "PERMISSIVE"}
     if fmt == "xml":
-        return {"rowTag": (spec.options or {}).get("row_tag", "record"), "inferTimestamp": "true"}
+        # attributes are columns like elements, and text is kept as it stands
+        return {"rowTag": row_tag(spec), "attributePrefix": "", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
     return {}
 
 
-def infer_json_lines(lines: DataFrame, column: str, **options: str) -> T.StructType:
-    """Infer the schema of JSON text lines already in a DataFrame, on the JVM.
+def infer_records(records: DataFrame, column: str, fmt: str, options: dict) -> T.StructType:
+    """Infer the schema of JSON or XML records already in a DataFrame, on the JVM.
 
-    Uses the same inference as reading JSON files (fields sorted by name,
-    number with text becomes text, ISO date-time text becomes timestamp), so
-    a stream that reads landing files once as text can infer from the batch
-    it already holds.
+    Uses the same inference as reading files of the format (fields sorted by
+    name, number with text becomes text, ISO date-time text becomes timestamp),
+    so a stream that reads landing files as text can infer from what it holds.
     """
-    spark = lines.sparkSession
+    spark = records.sparkSession
     encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     # Dataset.as(Encoder) turns the one text column into a Dataset[String]
-    text = getattr(lines.select(F.col(column).cast("string"))._jdf, "as")(encoder)
+    text = getattr(records.select(F.col(column).cast("string"))._jdf, "as")(encoder)
     reader = spark._jsparkSession.read()
-    for k, v in {**reader_options("json", None), **options}.items():
+    for k, v in options.items():
         reader = reader.option(k, v)
-    schema = T.StructType.fromJson(json.loads(reader.json(text).schema().json()))
+    schema = T.StructType.fromJson(json.loads(getattr(reader, fmt)(text).schema().json()))
     return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
 
 
+def xml_record_stream(spark: SparkSession, path: str, locations: Locations, max_bytes: int, tag: str) -> DataFrame:
+    """Landing XML files as a stream of single records with the file each came from.
+
+    Files are cut at the records' end tags, so a record without one spoils
+    neither the rest of its file nor the record that follows it: it comes as it is, cut short.
+    """
+    end = f"</{tag}>"
+    texts = spark.readStream.format("text").options(**STREAM_OPTIONS, maxBytesPerTrigger=str(max_bytes), lineSep=end).load(path)
+    # what stands before the first start tag lies between records; only the last record ends here
+    pieces = F.split("value", rf"<{re.escape(tag)}(?=[\s>])")
+    found = texts.select(F.posexplode(pieces).alias("at", "piece"), F.size(pieces).alias("n"), source_file_column(locations).alias("source_file")).where("at > 0")
+    return found.select(F.concat(F.lit(f"<{tag}"), "piece", F.when(F.col("at") == F.col("n") - 1, end).otherwise("")).alias("line"), "source_file")
+
+
 def json_line_stream(spark: SparkSession, path: str, locations: Locations, max_bytes: int) -> DataFrame:
     """Landing JSON files as a stream of text lines with the file each came from."""
     return (
