@@ -168,26 +168,23 @@ def recover_skipped_positions(spark: SparkSession, tables_dir: str) -> DataFrame
     return store.read(c.destination_table)
 
 
-def daily_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract 1 loaded from scratch, one UTC day of ingest time per run."""
+# First UTC day that the positions feed was ingested.
+FEED_STARTED = dt.date(2026, 3, 1)
+
+
+def daily_batch_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date = FEED_STARTED) -> DataFrame:
+    """Contract 1 loaded from scratch, one UTC day of ingest time per run, from ``first_day`` on.
+
+    The first run sees all rows ingested up to the end of its day, and those without an ingest time.
+    """
     store = inputs.silver_store(spark, tables_dir, with_silver=False, with_marks=False)
     c = inputs.contract(spark, tables_dir, POSITIONS_CONTRACT)
     bronze = store.read("bronze_positions")
-    span = bronze.agg(
-        F.min(utc_day("ingested_at")).alias("first"), F.max(utc_day("ingested_at")).alias("last")
-    ).collect()[0]
-    if span["first"] is None:
-        refresh_silver(spark, store, c, source=bronze, options=BY_DAY)
-        return store.read(c.destination_table)
-    day = span["first"]
-    while day <= span["last"]:
-        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        end_micros = int(end.timestamp()) * 1_000_000
-        seen = bronze.where(
-            F.col("ingested_at").isNull() | (F.col("ingested_at") < mark_literal(end_micros))
-        )
+    last_day = max(bronze.agg(F.max(utc_day("ingested_at"))).first()[0] or first_day, first_day)
+    for n in range((last_day - first_day).days + 1):
+        end = dt.datetime.combine(first_day + dt.timedelta(days=n + 1), dt.time(), dt.timezone.utc)
+        seen = bronze.where(F.col("ingested_at").isNull() | (F.col("ingested_at") < mark_literal(int(end.timestamp()) * 1_000_000)))
         refresh_silver(spark, store, c, source=seen, options=BY_DAY)
-        day += dt.timedelta(days=1)
     return store.read(c.destination_table)
 
 
