@@ -31,11 +31,11 @@ SPACE = b" \t"
 BLOCK_BYTES = 1_000_000
 BLOCK_PHRASES = 1_500_000
 # Different phrases that the second reading gathers in a task before it hands them on.
-HELD_PHRASES = 250_000
+HELD_PHRASES = 400_000
 # Phrases dealt to one hash partition, and the codes that tell them apart there. Phrases
 # that share a code are counted together, which can only let more of them survive.
 PARTITION_PHRASES = 2_000_000
-CODE_BITS = 26
+CODE_BITS = 20
 # Counters that a summary keeps for each one it needs: more of them let fewer rare phrases survive.
 SPARE_COUNTERS = 16
 # The surviving codes reach the second reading as one bitmap with up to this many bits. A
