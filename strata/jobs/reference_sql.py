@@ -21,6 +21,8 @@ _FRAGMENTS = {
     "CLEANED": "cleaned_positions",
     "TOPIC_JSON": "ingest_topic_json",
     "TYPED": "typed_positions",
+    "TOPIC_SILVER": "refresh_silver_topic_positions",
+    "REFRESHED": "refresh_silver_positions",
 }
 
 

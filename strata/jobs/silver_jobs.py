@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from strata.jobs.topic_jobs import load_topic
 from strata.operators import contract_ops as ops
 from strata.operators.marks import mark_literal, read_mark
-from strata.plans import inputs
+from strata.plans import gold, inputs
+from strata.plans.gold_refresh import build_daily_crafts, refresh_daily_crafts
 from strata.plans.landing_reports import landed_rows, records_below_mark
 from strata.plans.silver import RefreshOptions, changes_table, refresh_silver, run_report
 from strata.session import configure
@@ -206,6 +207,19 @@ def refresh_silver_topic_positions(spark: SparkSession, tables_dir: str) -> Data
     return store.read(c.destination_table)
 
 
+def craft_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each craft's statuses over time, from the silver rows of contract 2."""
+    return gold.craft_status_history(refresh_silver_topic_positions(spark, tables_dir))
+
+
+def refresh_gold_daily_crafts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract 1 refresh carried on into the daily craft report, with ``refreshed`` for the craft days it touched."""
+    store = inputs.silver_store(spark, tables_dir)
+    c = inputs.contract(spark, tables_dir, POSITIONS_CONTRACT)
+    build_daily_crafts(store, c.destination_table)
+    return refresh_daily_crafts(spark, store, c, BY_KEY)
+
+
 def refresh_silver_avro_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract 3 end to end: registry-framed Avro messages to bronze, then silver."""
     store = inputs.fresh_store(spark, "silver")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.geo import grid_cell, haversine_km
-from strata.functions.timefns import epoch_seconds_to_ts, utc_day_of_seconds
+from strata.functions.timefns import epoch_seconds_to_ts, utc_day, utc_day_of_seconds
 from strata.operators.contract_ops import latest_per_key
 from strata.operators.sequences import running_count, with_previous
 
@@ -189,6 +189,38 @@ def observation_sessions(bronze: DataFrame, gap_seconds: int = 1800) -> DataFram
     )
 
 
+def craft_status_history(silver: DataFrame) -> DataFrame:
+    """One row per unbroken stretch of a status, with the time from its first message to the next stretch.
+
+    A craft's messages are ordered by ``observed_at``, then ``seq``, in daily
+    buckets, so no craft is processed in a single task. Rows without a craft,
+    seq, time or status are left out.
+    """
+    rows = silver.select("craft", "status", F.struct("observed_at", "seq").alias("at")).where(
+        "craft is not null and status is not null and at.observed_at is not null and at.seq is not null"
+    )
+    day = utc_day("at.observed_at")
+    paired = with_previous(rows, ["craft"], "at", day, ["status"])
+    starts = paired.withColumn("starts", F.col("prev_at").isNull() | (F.col("status") != F.col("prev_status")))
+    numbered = running_count(starts, ["craft"], "at", day, "starts", "stretch")
+    # The first row of a stretch also tells the stretch before it when it ended.
+    own = F.struct(F.col("stretch"), F.col("at"), F.col("status"), F.lit(None).cast("timestamp").alias("ended"))
+    before = F.struct(
+        (F.col("stretch") - 1).alias("stretch"),
+        F.when(F.lit(False), F.col("at")).alias("at"),
+        F.lit(None).cast("string").alias("status"),
+        F.col("at.observed_at").alias("ended"),
+    )
+    told = numbered.select("craft", F.explode(F.when(F.col("starts"), F.array(own, before)).otherwise(F.array(own))).alias("t"))
+    return (
+        told.select("craft", "t.*")
+        .where("stretch > 0")
+        .groupBy("craft", "stretch")
+        .agg(F.min("at").alias("at"), F.min("status").alias("status"), F.max("ended").alias("valid_to"), F.count("at").alias("messages"))
+        .select("craft", F.col("at.seq").alias("first_seq"), "status", F.col("at.observed_at").alias("valid_from"), "valid_to", "messages")
+    )
+
+
 def positions_with_craft_history(silver: DataFrame, registry: DataFrame) -> DataFrame:
     """Each position with the registry attributes that its craft had when it was observed.
 

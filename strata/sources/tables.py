@@ -30,6 +30,8 @@ from strata.sources import fs
 
 _MANIFESTS = "_manifests"
 _VERSION_COL = "strata_version"
+# Appended folders of one level that are merged into a folder of the next level.
+_MERGED_FOLDERS = 16
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -277,7 +279,12 @@ class TableStore:
         )
 
     def append(self, name: str, df: DataFrame, props: dict | None = None) -> Manifest:
-        """Add ``df``'s rows as new files; the stored schema widens to take new columns."""
+        """Add ``df``'s rows as new files; the stored schema widens to take new columns.
+
+        Every 16 appended folders are merged into one, every 16 of those into a
+        larger one, and so on. So a table of n appends has about log(n) folders
+        to list, and each row is rewritten that often at most.
+        """
         self.create_schema(name)
         current = self.manifest(name)
         if current is None:
@@ -291,6 +298,13 @@ class TableStore:
         conform(df, schema).write.parquet(path)
         dirs = dict(current.dirs)
         dirs[tag] = path
+        level = 0
+        while len(full := [t for t in dirs if t and t.count("+") == level]) >= _MERGED_FOLDERS:
+            merged = f"{self._new_tag(version)}{'+' * (level + 1)}"
+            small = self.spark.read.schema(schema).parquet(*(dirs.pop(t) for t in full))
+            dirs[merged] = f"{self.resolve(name)}/data-{merged}"
+            small.hint("rebalance").write.parquet(dirs[merged])
+            level += 1
         merged_props = dict(current.props)
         merged_props.update(props or {})
         return self._commit(name, Manifest(version, schema, dirs, [], merged_props))
