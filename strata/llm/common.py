@@ -43,10 +43,11 @@ def map_texts(df: DataFrame, text_col: str, schema: str, fn: Callable[[list[byte
     """Replace a text column by columns computed from it, a batch of rows at a time.
 
     ``fn`` takes the UTF-8 texts of a batch (empty bytes for null) and returns
-    one list per column of ``schema``. The other columns of ``df`` pass through.
+    one list per column of ``schema``. The other columns of ``df`` pass
+    through, but for those that a computed column of the same name replaces.
     """
-    rest = df.drop(text_col)
     made = StructType.fromDDL(schema)
+    rest = df.drop(text_col, *made.names)
     names = [*rest.columns, *made.names]
     kinds = list(to_arrow_schema(made).types)
 

@@ -152,8 +152,11 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-min(max(x, -30.0), 30.0))))
 
 
-def _learn_lexicon(labelled: DataFrame, min_texts: int, min_share: float, min_lift: float, max_terms: int) -> Lexicon:
-    """Terms in at least ``min_share`` of the toxic texts, and ``min_lift`` times as frequent there as elsewhere."""
+def _learn_lexicon(labelled: DataFrame, min_texts: int, min_share: float, min_lift: float) -> Lexicon:
+    """Terms in at least ``min_share`` of the toxic texts, and ``min_lift`` times as frequent there as elsewhere.
+
+    There are at most ``1 / min_share`` times as many as an average toxic text has.
+    """
 
     def count(batches):
         import pyarrow as pa
@@ -171,13 +174,13 @@ def _learn_lexicon(labelled: DataFrame, min_texts: int, min_share: float, min_li
     per_term = per_term.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     lift = (F.col("toxic") / max(n_toxic, 1)) / ((F.col("other") + 0.5) / (n_other + 1))
     kept = per_term.where((F.col("toxic") >= max(min_texts, min_share * n_toxic)) & (lift >= min_lift))
-    terms = [r.term for r in kept.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()]
+    terms = [r.term for r in kept.orderBy("term").collect()]
     return Lexicon(terms)
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    max_labelled: int = 12_000, min_texts: int = 4, min_share: float = 0.02, min_lift: float = 20.0, max_terms: int = 2_000,
+    max_labelled: int = 12_000, min_texts: int = 4, min_share: float = 0.02, min_lift: float = 20.0,
 ) -> ToxicityModel:
     """Learn from labelled rows; the caller leaves out rows that must not be learned from.
 
@@ -194,7 +197,7 @@ def train_toxicity(
     chosen = labels.where("id is not null and label in (0, 1)").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     own = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text")).where("text is not null")
     labelled = saved(own.join(F.broadcast(chosen), "id").select("text", "label"), "labelled-texts")  # at most max_labelled ids
-    lexicon = _learn_lexicon(labelled, min_texts, min_share, min_lift, max_terms)
+    lexicon = _learn_lexicon(labelled, min_texts, min_share, min_lift)
     rows = map_texts(labelled, "text", "x array<double>", lambda texts: {"x": [features(t, lexicon) for t in texts]}).collect()
     label = np.array([r.label for r in rows] + [1, 0])
     x = np.array([r.x for r in rows] + [features(t, lexicon) for t in (b"you stupid worthless idiot " * 3, b"a plain text " * 9)])

@@ -198,9 +198,20 @@ def test_toxicity_on_held_out_texts(spark):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(texts, model).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(200, 300))
     assert scores[300] == scores[301] < 0.5
+    rescored = toxicity.score_toxicity(texts.selectExpr("*", "'old' as score"), model)
+    assert {r.doc_id: r.score for r in rescored.collect()} == scores
+    assert toxicity.score_toxicity(texts.limit(0), model).count() == 0
     toxicity.train_toxicity(texts, labels.limit(0))
 
 
+def test_lexicon_has_every_frequent_toxic_word(spark):
+    # made-up insults, more than two thousand different ones
+    slurs = " ".join(f"zo{i}rg" for i in range(2500))
+    rows = [(f"{prose(i, 60)} {slurs if i % 2 else ''}", i % 2) for i in range(20)]
+    labelled = spark.createDataFrame([(text.encode(), label) for text, label in rows], "text binary, label int")
+    assert set(slurs.split()) <= set(toxicity._learn_lexicon(labelled, 4, 0.02, 20.0).words)
+
+
 def test_language_model_against_plain_counting(spark):
     rows = [(i, prose(i, 30), True) for i in range(20)] + [(50, None, True), (51, "Kana never SEEN words", False), (52, "", None)]
     words, pairs = collections.Counter(), collections.Counter()
