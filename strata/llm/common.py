@@ -65,14 +65,14 @@ def map_texts(df: DataFrame, text_col: str, schema: str, fn: Callable[[list[byte
 MAX_FILTER_BITS = 1 << 29
 
 
-def key_filter(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def key_filter(keys: DataFrame, bits_per_key: int = 16) -> Callable[[np.ndarray], np.ndarray]:
     """A test for tasks: may these 64-bit hashes be among the values of the one column of ``keys``?
 
-    It never misses one. While ``keys`` has up to 32 million values it wrongly
-    admits about one in 16 others or fewer; a longer list fills the bitmap more.
+    It never misses one. It wrongly admits about one in ``bits_per_key`` others or
+    fewer, until the bitmap has its full size: with 16 bits at 32 million values. A longer list fills it more.
     """
     h = F.col(keys.columns[0])
-    pages = min(keys.count() // 2048 + 1, MAX_FILTER_BITS // 32768)
+    pages = min(keys.count() * bits_per_key // 32768 + 1, MAX_FILTER_BITS // 32768)
     bits = pages * 32768
     place = F.pmod(h, F.lit(bits)) + 1
     found = keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marked")).collect()
