@@ -51,6 +51,7 @@ def folders(spark, small):
     (silver_jobs.refresh_silver_topic_positions, 3),
     (stream_jobs.stream_dedupe_topic, 3),
     (stream_jobs.stream_late_drop_counts, 2),
+    (stream_jobs.stream_latest_position, 2),
 ])
 def test_all_files_of_a_topic_folder_are_read(spark, folders, job, rows):
     assert job(spark, folders).count() == rows
