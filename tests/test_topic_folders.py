@@ -52,6 +52,7 @@ def folders(spark, small):
     (stream_jobs.stream_dedupe_topic, 3),
     (stream_jobs.stream_late_drop_counts, 2),
     (stream_jobs.stream_latest_position, 2),
+    (stream_jobs.stream_window_counts, 3),
 ])
 def test_all_files_of_a_topic_folder_are_read(spark, folders, job, rows):
     assert job(spark, folders).count() == rows
