@@ -119,6 +119,12 @@ def test_json_fit_outcomes(spark):
                    "type_mismatch", "fits", "invalid_json"]
 
 
+def test_json_fit_parses_a_value_once_for_all_fields(spark):
+    few, many = (payloads.ddl_schema(spark, ", ".join(f"f{i} int" for i in range(n))) for n in (1, 9))
+    parses = [str(payloads.json_fit_outcome(F.col("value"), s)).count("parse_json") for s in (few, many)]
+    assert parses[0] == parses[1] > 0
+
+
 def test_payload_collision_rejected(spark):
     df = spark.createDataFrame([], payloads.TOPIC_SCHEMA)
     with pytest.raises(payloads.PayloadCollision):
