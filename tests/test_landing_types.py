@@ -8,8 +8,9 @@ import time
 import pytest
 
 from strata.plans.bronze import ingest_from_specs, ingest_spec, quarantine_table, revive
-from strata.session import run_dir
+from strata.session import configure, run_dir
 from strata.sources.landing import Locations
+from strata.sources.landing_types import parquet_types
 from strata.sources.tables import TableStore
 from strata.specs import BronzeSpec
 from tests.test_topic_ingestion import send
@@ -85,3 +86,26 @@ def test_continuous_spec_goes_on_and_a_failed_one_stops_no_other(spark, tmp_path
         assert revive(results)[1].query is query and query.isActive
     finally:
         query.stop()
+
+
+def test_types_of_parquet_files_are_merged(spark, tmp_path):
+    for name, columns in (("one", "1 AS a"), ("two files", "'x' AS b, named_struct('c', 2.5D) AS s")):
+        spark.sql(f"SELECT {columns}").coalesce(1).write.parquet(f"{tmp_path}/{name}")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(str(tmp_path))
+    assert {f.name: f.dataType.simpleString() for f in parquet_types(files).fields} == {"a": "int", "b": "string", "s": "struct<c:double>"}
+    assert parquet_types(files.where("false")).fields == []
+
+
+def test_many_files_are_listed_in_a_few_tasks(spark, tmp_path):
+    configure(spark)
+    for i in range(1100):
+        (tmp_path / f"{i}.txt").write_text("line")
+    spark.sparkContext.setJobGroup("listing", "lists files")
+    try:
+        files = spark.read.text([str(tmp_path / f"{i}.txt") for i in range(1100)])
+        status = spark.sparkContext.statusTracker()
+        stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [s.numTasks for s in stages] == [4 * spark.sparkContext.defaultParallelism]
+    assert files.count() == 1100
