@@ -83,3 +83,17 @@ def test_summaries_keep_frequent_codes():
     assert set(range(50)) <= set(codes.tolist())
     true = dict(zip(*(x.tolist() for x in np.unique(stream, return_counts=True))))
     assert all(n <= true[c] <= n + taken for c, n in zip(codes.tolist(), counts.tolist()))
+
+
+def test_phrases_handed_on_in_pieces_add_up(spark, texts, monkeypatch):
+    whole = sorted(map(tuple, mining.count_phrases(spark.createDataFrame(texts, "lang string, text string").na.fill("und"), 3).collect()))
+    for limit in ("BLOCK_PHRASES", "HELD_PHRASES", "SENT_PHRASES"):
+        monkeypatch.setattr(mining, limit, 1)
+    parts = spark.createDataFrame(texts, "lang string, text string").na.fill("und").repartition(3)
+    assert whole and sorted(map(tuple, mining.count_phrases(parts, 3).collect())) == whole
+
+
+def test_a_code_of_a_summary_takes_less_than_a_byte():
+    steps = np.random.default_rng(4).geometric(1 / 30, 20_000)
+    packed = mining._packed_numbers(steps)
+    assert len(packed) < len(steps) and mining._unpacked_numbers(packed).tolist() == steps.tolist()
