@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,17 @@ def test_compact_windows_cover_every_passage():
             assert any(c == lowest and left <= i and j - 1 <= right for c, left, right in windows)
 
 
+def test_overlap_of_windows_in_many_lists_at_once():
+    pick = random.Random(6)
+    lists = [[{"hash": pick.choice([0, 0, 1, 2, 3]), "left": (at := pick.randrange(60)), "right": at + pick.randrange(12)} for _ in range(pick.randrange(6))] for _ in range(2000)]
+    lists.append([{"hash": passages.HASHES, "left": 3, "right": 3}])
+    plain = [
+        any(len({w["hash"] for w in ws if w["left"] <= at <= w["right"]}) >= passages.ENOUGH for at in range(72)) or any(w["hash"] == passages.HASHES for w in ws)
+        for ws in lists
+    ]
+    assert passages.enough_overlap(pa.array(lists)).to_pylist() == plain and 0 < sum(plain) < len(plain)
+
+
 def test_benchmark_passages_with_changed_words(docs, spark):
     item = prose(500, 40)
     changed = item.split()
