@@ -1,5 +1,6 @@
 """Landing files over several batches and runs: same rows and types as in one read. All files are made up for the tests."""
 
+import gzip
 import json
 import os
 import random
@@ -10,7 +11,8 @@ import pytest
 from strata.plans.bronze import ingest_from_specs, ingest_spec, quarantine_table, revive
 from strata.session import configure, run_dir
 from strata.sources.landing import Locations
-from strata.sources.landing_types import parquet_types
+from strata.sources import landing
+from strata.sources.landing_types import landed_schema, parquet_types
 from strata.sources.tables import TableStore
 from strata.specs import BronzeSpec
 from tests.test_topic_ingestion import send
@@ -109,3 +111,39 @@ def test_many_files_are_listed_in_a_few_tasks(spark, tmp_path):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [s.numTasks for s in stages] == [4 * spark.sparkContext.defaultParallelism]
     assert files.count() == 1100
+
+
+def test_json_files_are_opened_once(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"a": 1}\n{"a": 2}\n{cut off\n')
+    store, streams, json_spec = TableStore(spark, run_dir(spark, "once")), run_dir(spark, "streams"), spec("json", tmp_path)
+    landed_schema(spark, json_spec, str(tmp_path), Locations(), f"{streams}/{json_spec.name}-types", 1000)
+    # as if the run had stopped after it learned the types: the file itself is not needed any more
+    (tmp_path / "a.json").unlink()
+    (tmp_path / "b.json").write_text('{"a": 3}\n')
+    result = ingest_spec(spark, store, json_spec, Locations(), streams)
+    assert (result.rows_loaded, result.quarantined) == (3, 1)
+    again = ingest_spec(spark, store, json_spec, Locations(), streams)
+    assert (again.rows_loaded, again.quarantined) == (0, 0)
+    assert sorted(r.a for r in store.read("bronze.t.json").collect()) == [1, 2, 3]
+
+
+def test_lines_of_json_files_as_sparks_text_reader_has_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "WHOLE_FILE_BYTES", 100)
+    files = {
+        "ends.json": b'{"a": "1"}\r\n\n  \n{"a": "2"}\r{"a": "3"}', "empty.json": b"", "mark.json": b'\xef\xbb\xbf{"a": "\xc3\xa9\xe2\x82\xac"}\n',
+        "bytes.json": b'{"a": "\xff\xc3"}\nno \xfe record\n', "large [1] {x}*.json": b'{"a": "many"}\n' * 20, "packed.json.gz": gzip.compress(b'{"a": "gz"}\n'),
+    }
+    for name, content in files.items():
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content)
+    batches = []
+
+    def keep(batch, batch_id):
+        lines = landing.keep_lines(batch, f"{tmp_path}/kept-{batch_id}", locations)
+        batches.extend(lines.selectExpr("hex(line)", "source_file").collect())
+
+    locations = Locations(landing_root=str(tmp_path))
+    stream = landing.json_file_stream(spark, f"{tmp_path}/in", locations, 10000)
+    stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{tmp_path}/stream").trigger(availableNow=True).start().awaitTermination()
+    text = spark.read.text(f"{tmp_path}/in").select("value", landing.source_file_column(locations).alias("source_file"))
+    assert sorted(batches) == sorted(text.where("value != ''").selectExpr("hex(value)", "source_file").collect())
